@@ -33,22 +33,27 @@ def polygon_attributes(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def report_layers(accepted: DataFrame) -> DataFrame:
-    return accepted.where(F.col("layer_id").isNotNull()).select("report_id", "layer_id")
+def report_layers(reports: DataFrame) -> DataFrame:
+    """(report_id, layer_id) of the given manifest rows that name a layer."""
+    return reports.where(F.col("layer_id").isNotNull()).select("report_id", "layer_id")
 
 
-def report_polygons(accepted: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Every polygon of the layer each accepted report names (attributes only)."""
-    return report_layers(accepted).join(polygon_attributes(boundaries), "layer_id")
+def report_polygons(reports: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every polygon of the layer each report names (attributes only)."""
+    return report_layers(reports).join(polygon_attributes(boundaries), "layer_id")
 
 
 def _fact_names(facts: DataFrame) -> DataFrame:
     return facts.select("*", *_name_keys("desa"))
 
 
-def map_layer(accepted: DataFrame, facts: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Every polygon with each fact of the same name; unmatched polygons get 'N/A' and zeros."""
-    polys = report_polygons(accepted, boundaries)
+def map_layer(reports: DataFrame, facts: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every polygon of each report's layer with each fact of the same name.
+
+    reports are manifest rows; a report's polygons without a fact of their name (all of them,
+    for a report without facts) get one row with centre 'N/A' and zero measures.
+    """
+    polys = report_polygons(reports, boundaries)
     f = _fact_names(facts).select(
         "report_id", "nk_null", "nk", "row_no", "target_row_no", "puskesmas", *MAP_MEASURES
     )

@@ -8,7 +8,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stuntlens.operators import maps, panels, rollups
 from stuntlens.operators.file_reports import FileReports
@@ -99,7 +98,7 @@ class ReportContext:
 
     @cached_property
     def map_layer(self) -> DataFrame:
-        return maps.map_layer(self.accepted, self.facts, self.boundaries)
+        return maps.map_layer(self.tables.manifest, self.facts, self.boundaries)
 
     @cached_property
     def subdistricts(self) -> DataFrame:
@@ -108,13 +107,3 @@ class ReportContext:
     @cached_property
     def centroids(self) -> DataFrame:
         return maps.polygon_centroids(self.lonlat)
-
-    def manifest_of(self, reports: DataFrame) -> DataFrame:
-        return self.tables.manifest.join(reports.select("report_id"), "report_id", "left_semi")
-
-    def with_report_keys(self, df: DataFrame) -> DataFrame:
-        keys = self.tables.manifest.select("report_id", "regency_code", "period")
-        return df.join(keys, "report_id")
-
-    def ids(self, df: DataFrame) -> DataFrame:
-        return df.select("report_id").distinct().withColumn("_present", F.lit(True))

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stuntlens.operators import maps, panels
+from stuntlens.operators import early_warning, maps, panels
 from stuntlens.plans.context import ReportContext
 from stuntlens.plans.curated import CuratedTable
 from stuntlens.schemas import FACT_TABLE_COLUMNS
@@ -115,3 +114,13 @@ def revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     return panels.revision_changes(ctx.candidates, ctx.candidate_facts)
 
+
+
+def forecast_village_stunting(spark: SparkSession, base_dir: str) -> DataFrame:
+    ctx = ReportContext(spark, base_dir)
+    return early_warning.forecast_village_stunting(ctx.trend, ctx.curated)
+
+
+def report_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    ctx = ReportContext(spark, base_dir)
+    return early_warning.report_anomaly_scores(ctx.candidates, ctx.candidate_facts, ctx.trend)

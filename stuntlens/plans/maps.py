@@ -25,12 +25,12 @@ def village_map_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def map_subdistrict_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
-    return maps.map_subdistrict_rates(ctx.accepted, ctx.facts, ctx.boundaries)
+    return maps.map_subdistrict_rates(ctx.tables.manifest, ctx.facts, ctx.boundaries)
 
 
 def map_centre_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
-    return maps.map_centre_rates(ctx.accepted, ctx.facts, ctx.boundaries)
+    return maps.map_centre_rates(ctx.tables.manifest, ctx.facts, ctx.boundaries)
 
 
 def top_villages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def top_villages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_subdistricts(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
-    rates = maps.map_subdistrict_rates(ctx.accepted, ctx.facts, ctx.boundaries)
+    rates = maps.map_subdistrict_rates(ctx.tables.manifest, ctx.facts, ctx.boundaries)
     return maps.top_groups(rates, "WADMKC")
 
 
 def top_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
-    rates = maps.map_centre_rates(ctx.accepted, ctx.facts, ctx.boundaries)
+    rates = maps.map_centre_rates(ctx.tables.manifest, ctx.facts, ctx.boundaries)
     return maps.top_groups(rates, "puskesmas")
 
 
@@ -73,7 +73,7 @@ def village_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boundary_match_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
-    return maps.boundary_match_audit(ctx.accepted, ctx.facts, ctx.boundaries)
+    return maps.boundary_match_audit(ctx.tables.manifest, ctx.facts, ctx.boundaries)
 
 
 def boundaries_to_lonlat(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def find_village(spark: SparkSession, base_dir: str, name: str = DEFAULT_VILLAGE
 def village_focus_box(spark: SparkSession, base_dir: str, name: str = DEFAULT_VILLAGE) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     found = maps.find_village(ctx.map_layer, ctx.centroids, name)
-    return maps.village_focus_box(ctx.accepted, ctx.boundaries, found,
+    return maps.village_focus_box(ctx.tables.manifest, ctx.boundaries, found,
                                   maps.layer_extent(ctx.lonlat))
 
 
