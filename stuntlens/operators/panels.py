@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from stuntlens import functions as fx
 from stuntlens.operators.rollups import centre_report, regency_headline
 
-REVISION_ORDER = [F.col("submitted_at").desc(), F.col("report_id").desc()]
+
+
+def revision_order() -> list:
+    """Latest arrival first; among equal arrival times the larger report_id."""
+    return [F.col("submitted_at").desc(), F.col("report_id").desc()]
+
 HOTSPOT_RATE = 20.0
 MIN_RUN_MONTHS = 3
 PERCENTILES = (25, 50, 75, 90)
@@ -29,7 +34,7 @@ def month_index(period) -> F.Column:
 def latest_revisions(candidates: DataFrame) -> DataFrame:
     """The winning candidate of each (regency_code, period)."""
     rank = F.row_number().over(
-        Window.partitionBy("regency_code", "period").orderBy(*REVISION_ORDER))
+        Window.partitionBy("regency_code", "period").orderBy(*revision_order()))
     return candidates.withColumn("_k", rank).where(F.col("_k") == 1).drop("_k")
 
 
