@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stuntlens.operators import maps, spatial
 from stuntlens.plans.context import ReportContext
 from stuntlens.sinks.files import write_feature_collections
 from stuntlens.sinks.geojson import feature_json
-from stuntlens.work import fresh_dir
+from stuntlens.work import ensure_checkpoint_dir, fresh_dir
 
 # Village looked up by default by the search-box jobs.
 DEFAULT_VILLAGE = "Sukalestari"
@@ -117,8 +116,9 @@ def export_map_geojson(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = ctx.map_layer.join(bands, ["report_id", "feature_no", "row_no", "target_row_no"]
                               ).join(ctx.lonlat.select("layer_id", "feature_no", "geometry"),
                                      ["layer_id", "feature_no"], "left")
+    ensure_checkpoint_dir(spark)
     features = rows.select("report_id", "feature_no", "row_no", "target_row_no",
-                           feature_json(rows).alias("feature_json"))
+                           feature_json(rows).alias("feature_json")).checkpoint()
     out = out_dir or fresh_dir(spark, "map_geojson")
     write_feature_collections(features, out, ["feature_no", "row_no", "target_row_no"])
     return features
