@@ -213,7 +213,9 @@ def late_report_audit(manifest: DataFrame) -> DataFrame:
         firsts.select("regency_code", "period", "first_later_submitted_at"),
         ["regency_code", "period"],
     ).where(F.col("first_later_submitted_at") < F.col("submitted_at")).select(
-        "report_id", "regency_code", "period", "submitted_at", "first_later_submitted_at",
+        "report_id", "regency_code", "period",
+        F.col("submitted_at").cast("timestamp").alias("submitted_at"),
+        F.col("first_later_submitted_at").cast("timestamp").alias("first_later_submitted_at"),
         delay.alias("delay_days"),
     )
 
