@@ -14,6 +14,7 @@ from stuntlens.operators.file_reports import FileReports
 from stuntlens.operators.star import StarSchema
 from stuntlens.sources.report_files import scan_report_files
 from stuntlens.sources.tables import LandedTables
+from stuntlens.work import ensure_checkpoint_dir
 
 CANDIDATE_COLUMNS = ("report_id", "regency_code", "period", "submitted_at", "layer_id")
 
@@ -50,7 +51,10 @@ class ReportContext:
     # Raw report files ------------------------------------------------------------------
     @cached_property
     def scanned(self) -> DataFrame:
-        return scan_report_files(self.tables.report_files)
+        """Sheet rows of the raw files, decoded once and checkpointed: several jobs read them
+        (status side, target side, widths), and decoding is the only Python step."""
+        ensure_checkpoint_dir(self.spark)
+        return scan_report_files(self.tables.report_files).checkpoint()
 
     @cached_property
     def file_reports(self) -> FileReports:
