@@ -7,7 +7,6 @@ DataFrame; jobs that must persist their result write it and return what they rea
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stuntlens.operators import audits, cleaning, rollups
 from stuntlens.plans.context import ReportContext
