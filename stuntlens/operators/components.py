@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = F.col(left), F.col(right)
-    now = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    now = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
     before = None
     while True:
         now = _small_star(now if before is None else _large_star(now)).checkpoint()
