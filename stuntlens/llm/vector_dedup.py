@@ -1,10 +1,12 @@
 """Near-duplicate embedding vectors by an inverted multi-index.
 
 Two independent codebooks, one for each half of the vectors, form a grid of cells. A vector
-lies in the cell of its nearest centroids and visits other cells in the order of how near
-they can come to it, until no cell left can hold a vector within the wanted cosine: the bound
-is the distance to the plane between two centroids, so the target recall is 1. Vectors that
-meet in a cell are then compared exactly, in double precision.
+lies in the cell of its nearest centroids and visits other cells in the order of their distance
+from it, that is from the planes between its own centroids and theirs, until the target recall is
+met. Vectors that meet in a cell are then compared exactly, in double precision.
+
+The recall of a distance follows from the number of dimensions: two vectors at the least cosine
+that differ in a random direction lie only a little apart across any one plane.
 
 Equal vectors are joined first and compared once. Crowded cells are compared in blocks.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from stuntlens.operators.components import connected_components
 from stuntlens.work import ensure_checkpoint_dir
 
 SAMPLE_VECTORS = 10_000  # the codebooks are fitted on at most so many; every vector is indexed
-CELL_VECTORS = 64  # wished for in a cell
+CELL_VECTORS = 100  # of a label, wished for in a cell
 SAMPLE_PER_CENTROID = 16
 
 
@@ -74,6 +77,15 @@ def _least_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarra
     return own, np.maximum(to_plane - 1e-9, 0) ** 2
 
 
+def visiting_distance(least_cosine: float, dimensions: int, target_recall: float) -> float:
+    """How far (squared) a cell may lie away for the target recall; a recall of 1 visits every cell
+    that can hold a linked vector."""
+    apart = 2 - 2 * least_cosine
+    if target_recall >= 1:
+        return apart + 1e-9
+    return apart * min(1.0, NormalDist().inv_cdf(target_recall) ** 2 / dimensions) + 1e-9
+
+
 def _visits(books: tuple[np.ndarray, np.ndarray], reach: float):
     """Rows for a vector's own cell and, of the others it must visit, those numbered below it:
     of two linked vectors, the one in the higher cell visits the other."""
@@ -116,7 +128,7 @@ def _compare(least_cosine: float):
     return compare
 
 
-def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98, target_recall: float = 0.99999) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of vectors (vec_id, embedding, label;
     more columns are ignored).
 
@@ -138,14 +150,14 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     distinct = units.join(classes.select(F.col("same").alias("vec_id"), "copies"), "vec_id").select(
         "vec_id", "label", "copies", "unit")
 
-    n = classes.count()
+    n, labels = classes.agg(F.count("*"), F.count_distinct("label")).first()
     sample = np.array([r.unit for r in distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).collect()])
     members = units.join(classes, ["label", "content"]).select("vec_id", "same", "copies")
     if n:
-        size = max(1, min(int(np.ceil(np.sqrt(n / CELL_VECTORS))), len(sample) // SAMPLE_PER_CENTROID))
+        size = max(1, min(int(np.ceil(np.sqrt(n / labels / CELL_VECTORS))), len(sample) // SAMPLE_PER_CENTROID))
         books = tuple(fit_codebook(half, size) for half in np.split(sample, 2, axis=1))
         met = distinct.mapInArrow(
-            _visits(books, 2 - 2 * least_cosine + 1e-9),
+            _visits(books, visiting_distance(least_cosine, width, target_recall)),
             "vec_id long, label long, copies long, unit array<double>, cell long, home boolean")
         found = block_pairs(met, ["label", "cell"], "vec_id").groupBy(
             "label", "cell", "block_a", "block_b"
