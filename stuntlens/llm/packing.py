@@ -31,17 +31,17 @@ class PackingRule:
     length: int = 2048
     sentence_cut: int = 2
     inner_cut: int = 8
-    inner_step: int = 16
+    inner_step: int = 32
 
 
 def possible_cuts(document_ends: np.ndarray, sentence_ends: np.ndarray, rule: PackingRule
                   ) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a sequence may end, and the penalty of each."""
     ends = np.union1d(document_ends, sentence_ends)
-    gaps = np.diff(ends, prepend=0)
-    inner = [np.arange(end - gap + rule.inner_step, end, rule.inner_step)
-             for end, gap in zip(ends[gaps > rule.inner_step], gaps[gaps > rule.inner_step])]
-    cuts = np.union1d(ends, np.concatenate([ends[:0], *inner]))
+    starts = np.append(0, ends[:-1])
+    counts = (ends - starts - 1) // rule.inner_step
+    number = np.arange(1, counts.sum() + 1) - np.repeat(np.cumsum(counts) - counts, counts)
+    cuts = np.union1d(ends, np.repeat(starts, counts) + number * rule.inner_step)
     penalty = np.full(len(cuts), rule.inner_cut)
     penalty[np.searchsorted(cuts, sentence_ends)] = rule.sentence_cut
     penalty[np.searchsorted(cuts, document_ends)] = 0

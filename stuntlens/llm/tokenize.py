@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1  # appended to each document
 # Blanks and the word after them, without the punctuation that follows. No token reaches from a
 # word into blanks or punctuation after it, so the ids of a text are those of its pieces.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\W_]++(?=[!-~\s]|\Z)|[\S\x1c-\x1f]++)|[^\S\x1c-\x1f]+")
-CACHED_PIECES = 1_000_000  # about 200 MB
+CACHED_PIECES = 500_000  # about 125 MB
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,17 +33,14 @@ class Encoder:
     def ids(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         pieces = PIECE.findall(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(self.known) > CACHED_PIECES:
+        new = list(set(pieces).difference(self.known))
+        if len(self.known) > CACHED_PIECES and new:
             self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+            new = list(set(pieces))
         for start in range(0, len(new), 4096):
             part = new[start:start + 4096]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+                self.known[piece] = array("I", found.ids).tobytes()
         return b"".join(map(self.known.__getitem__, pieces))
 
 
