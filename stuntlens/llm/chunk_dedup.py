@@ -1,10 +1,11 @@
 """Removal of passages that documents share, by content-defined chunks.
 
 A gear hash rolls over the bytes of a text, and a chunk starts at each word where the hash of the
-bytes before it meets a condition. Chunk borders so depend on nearby content alone: inserting
-text moves no border further on. Chunks are then deduplicated by digest across all documents.
+bytes before it is lower than at the words around. Chunk borders so depend on nearby content
+alone: inserting text moves no border further on. Chunks are then deduplicated by digest across
+all documents.
 
-A chunk has about eight words, and short phrases are common property. So chunks are removed only
+A chunk has about seven words, and short phrases are common property. So chunks are removed only
 in runs that can belong to a passage of the least length wanted.
 """
 
@@ -27,11 +28,11 @@ CHUNKS = "row long, doc_id long, place int, digest_a long, digest_b long, words
 
 @dataclass(frozen=True)
 class PassageRule:
-    """Words between chunk borders on average, words that a chunk has at most, and the length of
-    the passages to remove: a run of repeated chunks counts if it has at least `least_run` words
+    """How many words on either side a border's hash is compared with, words that a chunk has at
+    most, and the length of the passages to remove: a run of repeated chunks counts if it has at least `least_run` words
     and, together with the chunks beside it, `passage_words`."""
 
-    chunk_words: int = 8
+    reach: int = 3
     most_words: int = 64
     passage_words: int = 50
     least_run: int = 6
@@ -44,8 +45,13 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, rule: PassageRule) -> tu
     rolling, since = GEAR[data], np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     for step in (1, 2, 4, 8):  # the hash of the last 2, 4, 8 and then 16 bytes of the text
         rolling[step:] += (rolling[:-step] << np.uint16(step)) * (since[step:] >= step)
-    cut = np.zeros(len(starts), bool)
-    cut[1:] = (rolling[starts[1:] - 1].astype(np.uint32) * 40503 >> 8) % 65536 < 65536 // rule.chunk_words
+    low = rolling[starts - 1].astype(np.uint32) * np.uint32(0x9E3779B1)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
+    cut = np.ones(len(starts), bool)
+    for k in range(1, rule.reach + 1):
+        apart = text[k:] != text[:-k]
+        cut[k:] &= apart | (low[k:] < low[:-k])
+        cut[:-k] &= apart | (low[:-k] <= low[k:])
     cut[before[:-1][before[:-1] < len(starts)]] = True
     gaps = np.flatnonzero(cut)
     for a, b in zip(gaps, np.append(gaps[1:], len(starts))):
