@@ -260,7 +260,7 @@ def lonlat_boundaries(boundaries: DataFrame) -> DataFrame:
     return boundaries.where(F.col("crs").isin(*geo.SUPPORTED_CRS)).select(
         "layer_id", "feature_no", "NAMOBJ", "WADMKC", "WADMKK",
         geo.to_lonlat("geometry", "crs").alias("geometry"),
-    ).dropDuplicates(["layer_id", "feature_no"])
+    )
 
 
 def polygon_centroids(lonlat: DataFrame) -> DataFrame:

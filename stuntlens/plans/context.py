@@ -22,9 +22,9 @@ CANDIDATE_COLUMNS = ("report_id", "regency_code", "period", "submitted_at", "lay
 class ReportContext:
     """Landed tables of one base folder and everything derived from them."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, tables: LandedTables | None = None):
         self.spark = spark
-        self.tables = LandedTables(spark, base_dir)
+        self.tables = tables or LandedTables(spark, base_dir)
 
     # Landed reports -------------------------------------------------------------------
     @cached_property

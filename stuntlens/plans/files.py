@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stuntlens.plans.context import ReportContext
-from stuntlens.schemas import FACT_TABLE_COLUMNS
-from stuntlens.sinks.files import write_partitioned_parquet
+from stuntlens.schemas import FACTS
+from stuntlens.sinks.files import read_report_rows, write_report_rows
 from stuntlens.sources import report_files as rf
 from stuntlens.work import fresh_dir
 
@@ -45,8 +45,8 @@ def ingest_report_files(spark: SparkSession, base_dir: str, out_dir: str | None
     """Facts of reports delivered as raw files, written partitioned by report_id and read back."""
     ctx = ReportContext(spark, base_dir)
     out = out_dir or fresh_dir(spark, "file_facts")
-    write_partitioned_parquet(ctx.file_reports.facts, out, ["report_id"])
-    return spark.read.parquet(out).select(*FACT_TABLE_COLUMNS)
+    write_report_rows(ctx.file_reports.facts, ctx.file_reports.status, out)
+    return read_report_rows(spark, out, FACTS)
 
 
 def file_report_status(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,30 +8,22 @@ from pyspark.sql import types as T
 from stuntlens.operators import early_warning, maps, panels
 from stuntlens.plans.context import ReportContext
 from stuntlens.plans.curated import CuratedTable
-from stuntlens.schemas import FACT_TABLE_COLUMNS
+from stuntlens.schemas import FACT_TABLE_COLUMNS, FACTS
 from stuntlens.work import fresh_dir
 
 CURATED_COLUMNS = ("regency_code", "period") + FACT_TABLE_COLUMNS
 
 
-def curated_schema(facts: DataFrame) -> T.StructType:
-    fields = {f.name: f for f in facts.schema.fields}
-    return T.StructType(
-        [T.StructField("regency_code", T.StringType()), T.StructField("period", T.DateType())]
-        + [fields[c] for c in FACT_TABLE_COLUMNS])
-
-
-def merge_latest_revisions(ctx: ReportContext, table_dir: str,
-                           report_ids: DataFrame | None = None) -> CuratedTable:
-    """Merge good revisions (optionally only some reports) into the curated table at table_dir."""
-    cands = ctx.candidates
-    facts = ctx.candidate_facts
-    if report_ids is not None:
-        cands = cands.join(report_ids, "report_id", "left_semi")
-        facts = facts.join(report_ids, "report_id", "left_semi")
-    rows = facts.join(cands.select("report_id", "regency_code", "period"), "report_id")
-    table = CuratedTable(ctx.spark, table_dir, curated_schema(ctx.candidate_facts))
-    table.merge(cands, rows.select(*CURATED_COLUMNS))
+CURATED = T.StructType([T.StructField("regency_code", T.StringType()),
+                        T.StructField("period", T.DateType()), *FACTS.fields])
+
+
+def merge_latest_revisions(ctx: ReportContext, table_dir: str) -> CuratedTable:
+    """Merge the good revisions among ctx's reports into the curated table at table_dir."""
+    rows = ctx.candidate_facts.join(
+        ctx.candidates.select("report_id", "regency_code", "period"), "report_id")
+    table = CuratedTable(ctx.spark, table_dir, CURATED)
+    table.merge(ctx.candidates, rows.select(*CURATED_COLUMNS))
     return table
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stuntlens import functions as fx
 from stuntlens.operators import maps, spatial
 from stuntlens.plans.context import ReportContext
 from stuntlens.sinks.files import write_feature_collections
-from stuntlens.sinks.geojson import feature_json
+from stuntlens.sinks.geojson import feature_json, geometry_json
 from stuntlens.work import ensure_checkpoint_dir, fresh_dir
 
 # Village looked up by default by the search-box jobs.
@@ -111,14 +112,12 @@ def village_focus_box(spark: SparkSession, base_dir: str, name: str = DEFAULT_VI
 def export_map_geojson(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """GeoJSON feature per map row; one FeatureCollection file per report is written too."""
     ctx = ReportContext(spark, base_dir)
-    bands = maps.village_map_bands(ctx.map_layer).select(
-        "report_id", "feature_no", "row_no", "target_row_no", "fill_color")
-    rows = ctx.map_layer.join(bands, ["report_id", "feature_no", "row_no", "target_row_no"]
-                              ).join(ctx.lonlat.select("layer_id", "feature_no", "geometry"),
-                                     ["layer_id", "feature_no"], "left")
+    shapes = ctx.lonlat.select("layer_id", "feature_no", geometry_json("geometry").alias("shape"))
+    rows = ctx.map_layer.withColumn("fill_color", fx.map_fill_color("persen_stunting")).join(
+        shapes, ["layer_id", "feature_no"], "left")
     ensure_checkpoint_dir(spark)
     features = rows.select("report_id", "feature_no", "row_no", "target_row_no",
-                           feature_json(rows).alias("feature_json")).checkpoint()
+                           feature_json().alias("feature_json")).checkpoint()
     out = out_dir or fresh_dir(spark, "map_geojson")
     write_feature_collections(features, out, ["feature_no", "row_no", "target_row_no"])
     return features
@@ -130,7 +129,7 @@ def village_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
-    return spatial.hotspot_clusters(spark, ctx.map_layer, spatial.village_adjacency(ctx.lonlat))
+    return spatial.hotspot_clusters(ctx.map_layer, spatial.village_adjacency(ctx.lonlat))
 
 
 def neighbour_mean_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stuntlens.operators import audits, cleaning, rollups
 from stuntlens.plans.context import ReportContext
-from stuntlens.schemas import FACT_TABLE_COLUMNS, STATUS_COUNTS, TARGET_COUNTS
-from stuntlens.sinks.files import write_partitioned_parquet
+from stuntlens.schemas import FACTS, STATUS_COUNTS, TARGET_COUNTS
+from stuntlens.sinks.files import read_report_rows, write_report_rows
 from stuntlens.work import fresh_dir
 
 
@@ -33,13 +33,13 @@ def clean_target_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_fact_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Village facts of every accepted report, written partitioned by report_id and read back.
 
-    A report without a target sheet fails alone (see ingest_status); writing a report again
-    replaces its partition.
+    A report without a target sheet fails alone (see ingest_status). Writing a report again
+    replaces its rows, and one that no longer builds has none.
     """
     ctx = ReportContext(spark, base_dir)
     out = out_dir or fresh_dir(spark, "fact_table")
-    write_partitioned_parquet(ctx.facts, out, ["report_id"])
-    return spark.read.parquet(out).select(*FACT_TABLE_COLUMNS)
+    write_report_rows(ctx.facts, ctx.star.ingest_status(), out)
+    return read_report_rows(spark, out, FACTS)
 
 
 def region_dimension(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,6 +36,13 @@ FACT_COLUMNS = (
 )
 FACT_KEY = ("report_id", "row_no", "target_row_no")
 FACT_TABLE_COLUMNS = FACT_KEY + FACT_COLUMNS
+_FACT_TYPES = {
+    "report_id": T.LongType(), "row_no": T.IntegerType(), "target_row_no": T.IntegerType(),
+    "id_wilayah": T.IntegerType(), "id_waktu": T.IntegerType(), "puskesmas": T.StringType(),
+    "desa": T.StringType(),
+}
+FACTS = T.StructType([T.StructField(c, _FACT_TYPES.get(c, T.DoubleType()))
+                      for c in FACT_TABLE_COLUMNS])
 REGION_COLUMNS = ("id_wilayah", "puskesmas", "desa")
 TIME_COLUMNS = ("id_waktu", "tahun", "bulan", "tanggal", "jam", "menit")
 

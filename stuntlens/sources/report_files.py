@@ -40,22 +40,16 @@ def _ship_by_value() -> None:
 
 
 def _decode_batches(batches):
-    """mapInArrow body: decode each file of each batch into sheet rows or one error row."""
+    """mapInArrow body: the sheet rows of each file, or one error row, as a batch of their own."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = {name: [] for name in _ARROW_SCHEMA.names}
-        for path, content in zip(paths, contents):
-            fmt, rows, error = decode_report_file(path, content)
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            fmt, rows, error = decode_report_file(path.as_py(), content.as_py())
             if error is not None:
                 rows = [(None, None)]
-            for row_no, cells in rows:
-                out["path"].append(path)
-                out["format"].append(fmt)
-                out["row_no"].append(row_no)
-                out["cells"].append(cells)
-                out["error"].append(error)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+            yield pa.RecordBatch.from_pydict({
+                "path": [path.as_py()] * len(rows), "format": [fmt] * len(rows),
+                "row_no": [row_no for row_no, _ in rows], "cells": [cells for _, cells in rows],
+                "error": [error] * len(rows)}, schema=_ARROW_SCHEMA)
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:

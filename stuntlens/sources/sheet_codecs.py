@@ -15,6 +15,7 @@ import zipfile
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
+SHEET_COLUMNS = 16_384  # the most a worksheet can have
 ZIP_SIGNATURE = b"PK\x03\x04"
 
 # Banner above an exported table; the whole match is kept as the stamp text.
@@ -87,64 +88,82 @@ def _text(node: _Node, sep: str) -> str:
     return sep.join(s.strip() for s in _strings(node) if s.strip())
 
 
-def _span(cell: _Node, name: str) -> int:
-    value = cell.attrs.get(name, 1)
-    if value is None:
-        raise ValueError(f"{name} without a value")
-    return int(value)
+class SheetError(ValueError):
+    """A table that can't be laid out as a sheet."""
+
+
+def _spans(cell: _Node) -> tuple[int, int]:
+    """How many columns and rows a cell takes."""
+    found = []
+    for name in ("colspan", "rowspan"):
+        try:
+            found.append(int(cell.attrs.get(name, 1)))
+        except (TypeError, ValueError):
+            raise SheetError("span is not an integer") from None
+    if min(found) < 1 < max(found):
+        raise SheetError("span is not positive")
+    return found[0], found[1]
+
+
+class _TableLayout:
+    """Places the cells of a table row by row.
+
+    All it keeps from one row to the next is, for each column that a span reaches down into, how
+    many rows the span still covers there.
+    """
+
+    def __init__(self):
+        self.reserved: dict[int, int] = {}
+        self.width = 0
+
+    def place(self, cells: list[_Node]) -> dict[int, str]:
+        """The next row's texts by column."""
+        texts, below, column = {}, {}, 1
+        for cell in cells:
+            across, down = _spans(cell)
+            while column in self.reserved:
+                column += 1
+            self.width = max(self.width, column, column + across - 1)
+            if self.width > SHEET_COLUMNS or column < 1:
+                raise SheetError("span leaves the sheet")
+            texts[column] = _text(cell, "")
+            if down > 1:
+                below.update(dict.fromkeys(range(column, column + across), down - 1))
+            column += across
+        for taken, rows in self.reserved.items():
+            if rows - 1 > below.get(taken, 0):
+                below[taken] = rows - 1
+        self.reserved = below
+        return texts
 
 
 def html_sheet_rows(content: bytes):
     """Lay out the first table of an HTML export as spreadsheet rows.
 
     The page is decoded as UTF-8 with invalid bytes dropped. A 'Data Tanggal : ...' banner
-    found in the page text goes to row 1, column 1, and the table then starts on row 3. Each
-    <tr> is one row; its <td>/<th> cells go left to right, skipping columns covered by an
-    earlier span, and a span covers colspan x rowspan cells with the text kept top-left only.
-    Cells hold the cell's text pieces stripped and joined; covered or unwritten cells are None.
+    found in the page text goes to row 1, column 1, and the table then starts on row 3. A cell
+    goes to the next column that no span from above covers; its text stands in the top left of
+    the columns and rows it takes, and covered or unwritten cells are None. A table that is
+    wider than a sheet can be gives no rows.
     """
-    page = content.decode("utf-8", errors="ignore")
     builder = _TreeBuilder()
-    builder.feed(page)
+    builder.feed(content.decode("utf-8", errors="ignore"))
     builder.close()
-    root = builder.root
-    match = BANNER.search(_text(root, "\n"))
-    banner = match.group(0) if match else ""
-    table = next((n for n in _iter_nodes(root) if n.tag == "table"), None)
+    table = next((n for n in _iter_nodes(builder.root) if n.tag == "table"), None)
     if table is None:
         return [], "no table found"
-    values: dict[tuple[int, int], str] = {}
-    covered: set[tuple[int, int]] = set()
-    row = 1
-    if banner:
-        values[(1, 1)] = banner
-        row += 2
-    last_row = 1 if banner else 0
-    for tr in (n for n in _iter_nodes(table) if n.tag == "tr"):
-        col = 1
-        for cell in (n for n in _iter_nodes(tr) if n.tag in ("td", "th")):
-            try:
-                colspan, rowspan = _span(cell, "colspan"), _span(cell, "rowspan")
-            except (TypeError, ValueError):
-                return [], "span is not an integer"
-            while (row, col) in covered:
-                col += 1
-            values[(row, col)] = _text(cell, "")
-            if colspan > 1 or rowspan > 1:
-                if colspan < 1 or rowspan < 1:
-                    return [], "span is not positive"
-                for r in range(row, row + rowspan):
-                    for c in range(col, col + colspan):
-                        if (r, c) != (row, col):
-                            covered.add((r, c))
-            col += colspan
-        last_row = row
-        row += 1
-    width = max([c for _, c in values] + [c for _, c in covered] + [0])
-    rows = []
-    for r in range(1, last_row + 1):
-        rows.append((r, [values.get((r, c)) for c in range(1, width + 1)]))
-    return rows, None
+    banner = BANNER.search(_text(builder.root, "\n"))
+    sheet = [{1: banner.group(0)}, {}] if banner else []
+    layout = _TableLayout()
+    try:
+        lines = [layout.place([c for c in _iter_nodes(line) if c.tag in ("td", "th")])
+                 for line in _iter_nodes(table) if line.tag == "tr"]
+    except SheetError as error:
+        return [], str(error)
+    if not lines:
+        sheet = sheet[:1]
+    columns = range(1, max(layout.width, 1 if banner else 0) + 1)
+    return [(k, [texts.get(c) for c in columns]) for k, texts in enumerate(sheet + lines, 1)], None
 
 
 def _local(tag: str) -> str:
@@ -215,8 +234,7 @@ def xlsx_sheet_rows(content: bytes):
                 sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
                 shared = [_rich_text(si) for si in _children(sst, "si")]
             sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, EOFError, OSError,
-            ValueError, UnicodeDecodeError) as exc:
+    except Exception as exc:  # damage shows in many ways: archive, compression, encryption, XML
         return [], f"unreadable workbook: {type(exc).__name__}"
     values: dict[tuple[int, int], str] = {}
     row_no = 0
@@ -258,15 +276,12 @@ def decode_report_file(path: str, content: bytes):
     """(format, rows, error) of one report file: a workbook if it is a ZIP archive, else HTML."""
     if content is None:
         return None, [], "file has no content"
-    if bytes(content[:4]) == ZIP_SIGNATURE:
-        rows, error = xlsx_sheet_rows(content)
-        fmt = "xlsx"
-    else:
-        try:
-            rows, error = html_sheet_rows(content)
-        except Exception as exc:  # a malformed page fails only its own file
-            rows, error = [], f"unreadable page: {type(exc).__name__}"
-        fmt = "html"
+    fmt, decode = ("xlsx", xlsx_sheet_rows) if bytes(content[:4]) == ZIP_SIGNATURE else (
+        "html", html_sheet_rows)
+    try:
+        rows, error = decode(content)
+    except Exception as exc:  # a malformed file fails alone
+        rows, error = [], f"unreadable file: {type(exc).__name__}"
     if error is None and not rows:
         error = "no sheet rows"
     return fmt, rows, error

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = ("report_manifest", "status_rows", "target_rows", "village_boundaries", "report_files")
 
@@ -47,3 +48,14 @@ class LandedTables:
     @property
     def report_files(self) -> DataFrame:
         return self._get("report_files")
+
+    def for_reports(self, manifest: DataFrame) -> LandedTables:
+        """These tables with other manifest rows, and of the sheet rows and files only theirs."""
+        ids = manifest.select("report_id")
+        paths = manifest.select(F.explode(F.array("status_path", "target_path")).alias("path"))
+        return LandedTables(self.spark, self.base_dir, {
+            "report_manifest": manifest, "village_boundaries": self.boundaries,
+            "status_rows": self.status_rows.join(ids, "report_id", "left_semi"),
+            "target_rows": self.target_rows.join(ids, "report_id", "left_semi"),
+            "report_files": self.report_files.join(paths, "path", "left_semi"),
+        })

@@ -134,15 +134,15 @@ def test_percentiles_equal_nearest_rank(spark, base_dir):
 
 def test_upsert_is_idempotent_and_order_free(spark, base_dir, tmp_path):
     ctx = ReportContext(spark, base_dir)
-    ids = [r.report_id for r in ctx.candidates.select("report_id").collect()]
-    half_a = spark.createDataFrame([(i,) for i in ids[::2]], "report_id long")
-    half_b = spark.createDataFrame([(i,) for i in ids[1::2]], "report_id long")
+    manifest = ctx.tables.manifest
+    half_a, half_b = (
+        ReportContext(spark, base_dir, ctx.tables.for_reports(manifest.where(f"report_id % 2 = {k}")))
+        for k in (0, 1))
     once = history.merge_latest_revisions(ctx, str(tmp_path / "once")).read().collect()
     split = str(tmp_path / "split")
-    history.merge_latest_revisions(ctx, split, half_b)
-    history.merge_latest_revisions(ctx, split, half_a)
-    history.merge_latest_revisions(ctx, split, half_b)
-    again = history.merge_latest_revisions(ctx, split).read().collect()
+    for half in (half_b, half_a, half_b):
+        again = history.merge_latest_revisions(half, split).read()
+    again = again.collect()
     assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, again), key=repr)
     expected = ctx.curated.collect()
     assert len(once) == len(expected)
