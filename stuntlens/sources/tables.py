@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_NAMES = ("report_manifest", "status_rows", "target_rows", "village_boundaries", "report_files")
+TABLE_NAMES = ("report_manifest", "status_rows", "target_rows", "village_boundaries", "report_files",
+               "boundary_files")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class LandedTables:
-    """The five landed tables of one base folder, read lazily and at most once per object."""
+    """The landed tables of one base folder, read lazily and at most once per object."""
 
     spark: SparkSession
     base_dir: str
@@ -45,6 +46,10 @@ class LandedTables:
     def boundaries(self) -> DataFrame:
         return self._get("village_boundaries")
 
+    @property
+    def boundary_files(self) -> DataFrame:
+        return self._get("boundary_files")
+
     @property
     def report_files(self) -> DataFrame:
         return self._get("report_files")
