@@ -151,6 +151,28 @@ def village_prevalence_trend(curated: DataFrame) -> DataFrame:
         "change")
 
 
+def smoothed_village_rates(trend: DataFrame) -> DataFrame:
+    """Village rates drawn toward their regency's rate of the month, the more the fewer children
+    were weighed (the global empirical Bayes estimate).
+
+    The regency's figures are sums over its villages of one month; villages without weighed
+    children, or with a negative count, get no estimate and have no part in them.
+    """
+    usable = (F.col("d") > 0) & (F.col("s") >= 0)
+    keys = ["regency_code", "period"]
+    pooled = trend.where(usable).groupBy(*keys).agg(
+        F.sum("d").alias("all_d"), (F.sum("s") / F.sum("d")).alias("m"), F.count("*").alias("n"))
+    spread = trend.where(usable).join(pooled, keys).groupBy(*keys, "all_d", "m", "n").agg(
+        F.sum(F.col("d") * (F.col("s") / F.col("d") - F.col("m")) ** 2).alias("squares")
+    ).select(*keys, "m", F.greatest(
+        F.lit(0.0), F.col("squares") / F.col("all_d") - F.col("m") * F.col("n") / F.col("all_d")).alias("v"))
+    own = F.col("s") / F.col("d")
+    weight = F.when(F.col("v") > 0, F.col("v") / (F.col("v") + F.col("m") / F.col("d"))).otherwise(0.0)
+    return trend.join(spread, keys, "left").select(
+        "regency_code", "join_key", "period", "d", "s", "rate",
+        F.when(usable, 100 * (F.col("m") + weight * (own - F.col("m")))).alias("smoothed_rate"))
+
+
 def centre_month_over_month(curated: DataFrame) -> DataFrame:
     monthly = curated.groupBy(
         "regency_code", fx.clean_name("puskesmas").alias("centre_clean"), "period"

@@ -76,6 +76,10 @@ def village_prevalence_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return ReportContext(spark, base_dir).trend
 
 
+def smoothed_village_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return panels.smoothed_village_rates(ReportContext(spark, base_dir).trend)
+
+
 def centre_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return panels.centre_month_over_month(ReportContext(spark, base_dir).curated)
 

@@ -9,6 +9,7 @@ import random
 import zipfile
 
 from stuntlens.operators.components import connected_components
+from stuntlens.operators.panels import smoothed_village_rates
 from stuntlens.plans import maps
 from stuntlens.schemas import FACTS
 from stuntlens.sinks.files import read_report_rows, write_report_rows
@@ -97,3 +98,18 @@ def test_every_map_row_is_a_feature(spark, data_root, tmp_path):
             with open(parts[0], encoding="utf-8") as file:
                 written += len(json.load(file)["features"])
     assert written == len(layer)
+
+
+def test_small_villages_are_drawn_to_their_regency(spark):
+    villages = [("A", "p", "v1", 10.0, 5.0), ("A", "p", "v2", 200.0, 100.0), ("A", "p", "v3", 400.0, 40.0),
+                ("A", "p", "v4", 0.0, 3.0), ("A", "p", "v5", 9.0, -1.0), ("B", "p", "v1", 50.0, 0.0)]
+    trend = spark.createDataFrame([(*v, None) for v in villages],
+                                  "regency_code string, period string, join_key string, d double, s double, rate double")
+    got = {(r.regency_code, r.join_key): r.smoothed_rate for r in smoothed_village_rates(trend).collect()}
+    # By hand for A: D = 610, m = 145 / 610, and v = (sum of d * (s / d - m) ** 2) / D - m * 3 / D.
+    m = 145 / 610
+    v = (210 * (0.5 - m) ** 2 + 400 * (0.1 - m) ** 2) / 610 - m * 3 / 610
+    for name, d, own in (("v1", 10, 0.5), ("v2", 200, 0.5), ("v3", 400, 0.1)):
+        assert abs(got["A", name] - 100 * (m + v / (v + m / d) * (own - m))) < 1e-9
+    assert got["A", "v1"] < got["A", "v2"] < 50
+    assert got["A", "v4"] is None and got["A", "v5"] is None and got["B", "v1"] == 0
