@@ -46,13 +46,15 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, rule: PassageRule) -> tu
     for step in (1, 2, 4, 8):  # the hash of the last 2, 4, 8 and then 16 bytes of the text
         rolling[step:] += (rolling[:-step] << np.uint16(step)) * (since[step:] >= step)
     low = rolling[starts - 1].astype(np.uint32) * np.uint32(0x9E3779B1)
+    first_words = before[:-1][before[:-1] < len(starts)]
+    low[first_words] = 0  # what lies before them belongs to another text
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
     cut = np.ones(len(starts), bool)
     for k in range(1, rule.reach + 1):
         apart = text[k:] != text[:-k]
         cut[k:] &= apart | (low[k:] < low[:-k])
         cut[:-k] &= apart | (low[:-k] <= low[k:])
-    cut[before[:-1][before[:-1] < len(starts)]] = True
+    cut[first_words] = True
     gaps = np.flatnonzero(cut)
     for a, b in zip(gaps, np.append(gaps[1:], len(starts))):
         if b - a > rule.most_words:
