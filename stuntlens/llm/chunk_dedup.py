@@ -29,8 +29,9 @@ CHUNKS = "row long, doc_id long, place int, digest_a long, digest_b long, words
 @dataclass(frozen=True)
 class PassageRule:
     """How many words on either side a border's hash is compared with, words that a chunk has at
-    most, and the length of the passages to remove: a run of repeated chunks counts if it has at least `least_run` words
-    and, together with the chunks beside it, `passage_words`."""
+    most, and the length of the passages to remove: a run of repeated chunks counts if it has at
+    least `least_run` words and, together with the chunks beside it, `passage_words`. Borders within
+    `reach` words of a passage's ends depend on what lies around it, so as many may be missing."""
 
     reach: int = 3
     most_words: int = 64
@@ -92,7 +93,7 @@ def passage_chunks(sizes: np.ndarray, repeated: np.ndarray, rule: PassageRule) -
     for a, b in zip(edges[::2], edges[1::2]):
         run, around = sizes[a:b].sum(), sizes[max(0, a - 1):b + 1].sum()
         whole = a == 0 and b == len(sizes)
-        if not whole and (run < rule.least_run or around < rule.passage_words):
+        if not whole and (run < rule.least_run or around < rule.passage_words - rule.reach):
             out[a:b] = False
     return out
 
@@ -122,18 +123,19 @@ def _cut_out(rule: PassageRule):
 
 def remove_shared_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """(doc_id, text, removed_words, removed_spans) for each row of docs (doc_id, text; more columns
-    are ignored): the text without passages that stand in a document of a lower doc_id, or earlier in
-    the same one. removed_spans are byte positions in the UTF-8 text given.
+    are ignored): the text without passages that stand in a document of a lower doc_id. removed_spans
+    are byte positions in the UTF-8 text given.
 
-    Chunks are equal if their words are; blanks between words don't count. A copy of an earlier
-    document loses its whole text. A null text stays null.
+    Chunks are equal if their words are; blanks between words don't count. What a document repeats
+    of itself stays. A copy of an earlier document loses its whole text. A null text stays null.
     """
     numbered = docs.select("doc_id", "text").select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     chunks = numbered.where("text IS NOT NULL").mapInArrow(_chunks(rule), CHUNKS)
-    place = F.struct("doc_id", "row", "place")
-    firsts = stored(chunks.groupBy("digest_a", "digest_b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(
-        "n > 1").drop("n"), "repeated-chunks")
-    repeated = chunks.join(firsts, ["digest_a", "digest_b"]).where(place != F.col("first")).groupBy("row").agg(
+    document = F.struct("doc_id", "row")
+    firsts = stored(chunks.groupBy("digest_a", "digest_b").agg(
+        F.min(document).alias("first"), F.max(document).alias("last")).where("first < last").select(
+        "digest_a", "digest_b", F.col("first.row").alias("first_row")), "shared-chunks")
+    repeated = chunks.join(firsts, ["digest_a", "digest_b"]).where("row != first_row").groupBy("row").agg(
         F.collect_set("place").alias("repeated"))
     return numbered.join(repeated, "row", "left").select("doc_id", "text", "repeated").mapInArrow(
         _cut_out(rule), "doc_id long, text string, removed_words long, removed_spans array<struct<start:long,end:long>>")
