@@ -7,6 +7,10 @@ and a document with little else is rejected.
 Copies of one good document share all their lines, too. So a line's documents are counted in
 families, by the least hash of a document's runs of words, which near copies have in common;
 and a line is kept where one family holds most of its documents.
+
+On pages that are mostly boilerplate, that least hash is often the boilerplate's own. So frequent
+lines that this count would keep are counted again, with families taken from the runs that few
+other documents have. Only documents with hardly any such runs, as near copies are, keep theirs.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ BLANK_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words
 FAMILY_BITS = 24  # left out of a family's hash, so that its value doesn't depend on a text's length
+SAMPLE = 32  # windows with the least hashes
+COPY_SHARE = 9  # of two texts that share 80 % of all their windows, each has one in 9 to itself
 
 
 @dataclass(frozen=True)
@@ -69,19 +75,46 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
-        F.coalesce(F.shiftright(F.get("windows", F.lit(0)), FAMILY_BITS), F.xxhash64("text")).alias("family"),
+        F.when(F.size("windows") > 0, F.transform(F.slice("windows", 1, SAMPLE), lambda x: F.shiftright(x, FAMILY_BITS))
+               ).otherwise(F.array(F.xxhash64("text"))).alias("sample"),
         F.transform("lines", lambda x: F.xxhash64(F.lower(F.trim(x)))).alias("line_hashes"),
         F.transform("lines", lambda x: F.length(x)).alias("line_chars"))
 
 
+def _counted(carriers: DataFrame) -> DataFrame:
+    """Documents, families and the largest family's documents of each line."""
+    return carriers.groupBy("host", "line", "family").agg(F.count("*").alias("docs")).groupBy("host", "line").agg(
+        F.count("*").alias("families"), F.sum("docs").alias("docs"), F.max("docs").alias("most"))
+
+
+def _own_families(measured: DataFrame, rule: QualityRule) -> DataFrame:
+    """(row, family) by the windows that few documents of the host have, if a document has more of
+    them than a near copy."""
+    windows = measured.select("row", "host", F.explode("sample").alias("window"))
+    shared = windows.groupBy(F.col("host").alias("on_host"), F.col("window").alias("shared")).agg(
+        F.count("*").alias("docs")).where(2 * F.col("docs") > rule.line_families)
+    own = F.when(F.col("shared").isNull(), F.col("window"))
+    return windows.join(
+        shared, (F.col("window") == F.col("shared")) & F.col("host").eqNullSafe(F.col("on_host")), "left"
+    ).groupBy("row").agg(
+        F.when(COPY_SHARE * F.count(own) > F.count("*"), F.min(own)).otherwise(F.min("window")).alias("family"))
+
+
 def boilerplate_lines(measured: DataFrame, rule: QualityRule) -> DataFrame:
     """(host, line) of the lines above the limits."""
-    families = measured.select("host", "family", F.explode(F.array_distinct("line_hashes")).alias("line")).groupBy(
-        "host", "line", "family").agg(F.count("*").alias("docs"))
-    lines = families.groupBy("host", "line").agg(
-        F.count("*").alias("families"), F.sum("docs").alias("docs"), F.max("docs").alias("most")
-    ).where((F.col("families") > rule.line_families) & (2 * F.col("most") <= F.col("docs")))
-    hosts = measured.groupBy("host", "family").agg(F.lit(1).alias("one")).groupBy("host").agg(
+    carriers = measured.select("row", "host", F.get("sample", F.lit(0)).alias("family"),
+                               F.explode(F.array_distinct("line_hashes")).alias("line"))
+    spread = (F.col("families") > rule.line_families) & (2 * F.col("most") <= F.col("docs"))
+    frequent = stored(_counted(carriers).where(F.col("docs") > rule.line_families), "frequent-lines")
+
+    doubtful = frequent.where(~spread).select(F.col("host").alias("on_host"), F.col("line").alias("doubtful"))
+    again = stored(carriers.join(
+        doubtful, (F.col("line") == F.col("doubtful")) & F.col("host").eqNullSafe(F.col("on_host"))
+    ).select("row", "host", "line"), "doubtful-lines")
+    families = _own_families(measured.join(again.select("row").distinct(), "row", "left_semi"), rule)
+    lines = frequent.where(spread).unionByName(_counted(again.join(families, "row")).where(spread))
+
+    hosts = measured.select("host", F.get("sample", F.lit(0)).alias("family")).distinct().groupBy("host").agg(
         F.count("*").alias("all_families"))
     return lines.join(hosts, lines["host"].eqNullSafe(hosts["host"])).where(
         100 * F.col("families") > rule.line_percent * F.col("all_families")).select(lines["host"], "line")
