@@ -34,12 +34,14 @@ COPY_SHARE = 9  # of two texts that share 80 % of all their windows, each has on
 @dataclass(frozen=True)
 class QualityRule:
     """Limits: words at least, percent of words in repeated passages at most; a line is boilerplate
-    in more than `line_families` families and `line_percent` of its host's; and the percent of
-    a document's text that must lie outside such lines."""
+    in more than `line_families` families and, if it has fewer than `long_line` characters, in more
+    than `line_percent` of its host's, as short lines recur by chance; and the percent of a
+    document's text that must lie outside such lines."""
 
     least_words: int = 10
     repeat_percent: int = 20
     line_families: int = 20
+    long_line: int = 40
     line_percent: float = 1.0
     least_left_percent: int = 20
 
@@ -48,7 +50,13 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def _measured(docs: DataFrame, host: str) -> DataFrame:
+def _line_hash(line: Column, long_line: int) -> Column:
+    """Negative for long lines."""
+    value = F.shiftrightunsigned(F.xxhash64(line), 1)
+    return F.when(F.length(line) < long_line, value).otherwise(-1 - value)
+
+
+def _measured(docs: DataFrame, rule: QualityRule, host: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words = docs.select("doc_id", F.col(host).cast("string").alias("host"), text.alias("text")).select(
         "*", F.array_remove(F.split("text", BLANK_RUN), "").alias("words"),
@@ -77,7 +85,8 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
         covered.alias("n_repeat_words"),
         F.when(F.size("windows") > 0, F.transform(F.slice("windows", 1, SAMPLE), lambda x: F.shiftright(x, FAMILY_BITS))
                ).otherwise(F.array(F.xxhash64("text"))).alias("sample"),
-        F.transform("lines", lambda x: F.xxhash64(F.lower(F.trim(x)))).alias("line_hashes"),
+        F.transform(F.transform("lines", lambda x: F.lower(F.trim(x))),
+                    lambda x: _line_hash(x, rule.long_line)).alias("line_hashes"),
         F.transform("lines", lambda x: F.length(x)).alias("line_chars"))
 
 
@@ -117,7 +126,7 @@ def boilerplate_lines(measured: DataFrame, rule: QualityRule) -> DataFrame:
     hosts = measured.select("host", F.get("sample", F.lit(0)).alias("family")).distinct().groupBy("host").agg(
         F.count("*").alias("all_families"))
     return lines.join(hosts, lines["host"].eqNullSafe(hosts["host"])).where(
-        100 * F.col("families") > rule.line_percent * F.col("all_families")).select(lines["host"], "line")
+        (F.col("line") < 0) | (100 * F.col("families") > rule.line_percent * F.col("all_families"))).select(lines["host"], "line")
 
 
 def judge_documents(docs: DataFrame, rule: QualityRule = QualityRule(), host: str = "source") -> DataFrame:
@@ -127,7 +136,7 @@ def judge_documents(docs: DataFrame, rule: QualityRule = QualityRule(), host: st
     Words are runs of characters other than ASCII blanks. A null text counts as empty and fails;
     documents with a null host form a host of their own.
     """
-    measured = stored(_measured(docs, host), "quality-figures")
+    measured = stored(_measured(docs, rule, host), "quality-figures")
     common = stored(boilerplate_lines(measured, rule), "boilerplate-lines")
     lines = measured.select("row", "host", F.explode(F.arrays_zip("line_hashes", "line_chars")).alias("x")).select(
         "row", "host", F.col("x.line_hashes").alias("line"), F.col("x.line_chars").alias("chars"))
