@@ -2,11 +2,12 @@
 
 Two independent codebooks, one for each half of the vectors, form a grid of cells. A vector
 lies in the cell of its nearest centroids and visits other cells in the order of their distance
-from it, that is from the planes between its own centroids and theirs, until the target recall is
-met. Vectors that meet in a cell are then compared exactly, in double precision.
+from it, that is from the planes between its own centroids and theirs, as far as a linked vector
+can lie. Vectors that meet in a cell are then compared exactly, in double precision.
 
-The recall of a distance follows from the number of dimensions: two vectors at the least cosine
-that differ in a random direction lie only a little apart across any one plane.
+A target recall below 1 saves visits, but holds only for vectors that differ in random directions:
+at the least cosine, such vectors lie only a little apart across any one plane. Vectors that vary in
+few directions lose more links.
 
 Equal vectors are joined first and compared once. Crowded cells are compared in blocks.
 """
@@ -128,7 +129,7 @@ def _compare(least_cosine: float):
     return compare
 
 
-def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98, target_recall: float = 0.99999) -> DataFrame:
+def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98, target_recall: float = 1.0) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of vectors (vec_id, embedding, label;
     more columns are ignored).
 
