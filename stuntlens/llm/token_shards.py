@@ -29,6 +29,7 @@ from stuntlens.llm.tokenize import END_ID, encoder
 MAGIC = b"IDSHARD1"
 SHARD_BYTES = 256 << 20
 BATCH_BYTES = 8 << 20
+BATCH_KEYS = 16_384
 BITS_PER_KEY = 2
 RANK_BITS = 512
 
@@ -183,15 +184,21 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = TokenShard(path)
             keys, lengths = shard.array("keys"), shard.array("lengths")
             starts = np.cumsum(lengths) - lengths
+            repeated = np.append(False, keys[1:] == keys[:-1])  # the index leads to a key's first document
             a = 0
             while a < len(keys):
                 b = max(a + 1, int(np.searchsorted(starts, starts[a] + BATCH_BYTES // 4)))
-                count = int(lengths[a:b].sum())
-                flat = shard.ids(int(starts[a]), count)
-                cuts = np.append(starts[a:b], starts[a] + count) - starts[a]
+                b = min(b, a + BATCH_KEYS)
+                places, counts = shard.locate(keys[a:b])
+                places = np.where(repeated[a:b], starts[a:b], places)
+                counts = np.where(repeated[a:b], lengths[a:b], counts)
+                if places.min() < 0:
+                    raise ValueError(f"the index of {path} lacks documents that the shard holds")
+                low = int(places.min())
+                flat = shard.ids(low, int((places + counts).max()) - low)
                 yield pa.record_batch({
-                    "doc_id": pa.array(keys[a:b]), "start": pa.array(starts[a:b] + before), "n_tokens": pa.array(lengths[a:b]),
-                    "token_ids": pa.array([flat[x:y].tobytes() for x, y in zip(cuts[:-1], cuts[1:])], pa.binary())})
+                    "doc_id": pa.array(keys[a:b]), "start": pa.array(places + before), "n_tokens": pa.array(counts),
+                    "token_ids": pa.array([flat[x:x + n].tobytes() for x, n in zip(places - low, counts)], pa.binary())})
                 a = b
 
 

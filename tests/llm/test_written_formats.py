@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -73,6 +74,27 @@ def test_token_shards_round_trip(spark, docs):
     assert token_shards.ids_of(spark, folder, 5) is None
 
 
+def test_shards_are_read_through_their_index(tmp_path):
+    shard = token_shards._ShardWriter(str(tmp_path), 2)
+    documents = [(3, [5, 6, 1]), (4, [1]), (4, [7, 1]), (4, [8, 8, 1]), (9, [2, 1])]
+    for key, ids in documents:
+        shard.add(key, np.array(ids, "<u4"))
+    path = shard.close()["path"]
+
+    def read():
+        files = pa.record_batch({"path": [path], "before": [10]})
+        return [(r["doc_id"], r["start"], np.frombuffer(r["token_ids"], "<u4").tolist())
+                for batch in token_shards._read(iter([files])) for r in batch.to_pylist()]
+
+    assert read() == [(key, start, ids) for (key, ids), start in zip(documents, (10, 13, 14, 16, 19))]
+    place, length, kind = token_shards.TokenShard(path).footer["arrays"]["fingerprints"]
+    with open(path, "r+b") as file:  # damaged for this test
+        file.seek(place)
+        file.write(bytes(length * np.dtype(kind).itemsize))
+    with pytest.raises(ValueError, match="index"):
+        read()
+
+
 def test_perfect_hash_fills_all_slots():
     for n in (0, 1, 2, 1000, 50_000):
         keys = np.arange(n, dtype=np.uint64) * np.uint64(977)
