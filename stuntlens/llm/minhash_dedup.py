@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stuntlens.llm import text_arrays as ta
 from stuntlens.llm.blocks import block_pairs, local_roots
+from stuntlens.llm.stored import stored
 from stuntlens.operators.components import connected_components
 from stuntlens.work import ensure_checkpoint_dir
 
@@ -172,6 +173,10 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """The documents without all but the first of each class, with docs' own columns."""
-    gone = near_duplicate_classes(docs, rule).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents without all but the first of each class, with docs' own columns. Of rows that
+    repeat a doc_id with the same text, one stays."""
+    ids = stored(near_duplicate_classes(docs, rule).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.every("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1"), "repeated-documents")
+    repeated = docs.join(ids.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns).unionByName(
+        repeated.select(docs.columns))
