@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stuntlens.llm.byte_pairs import decode_ids, encode_texts
 from stuntlens.llm.chunk_dedup import remove_shared_passages
+from stuntlens.llm.fill_in_middle import fill_in_middle, original_text
 from stuntlens.llm.language_id import identify_languages, is_held_out, language_prototypes
+from stuntlens.llm.merkle import digest_of, folded, merkle_proofs
 from stuntlens.llm.minhash_dedup import NearDuplicates, near_duplicate_classes
 from stuntlens.llm.mixing import mix_sources
 from stuntlens.llm.packing import pack_documents
@@ -92,3 +95,35 @@ def pseudonymize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def strip_shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the passages that earlier ones have."""
     return remove_shared_passages(read_table(spark, base_dir, "documents"))
+
+
+def fill_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, as checksums of the new text and of the one
+    restored from it."""
+    return fill_in_middle(read_table(spark, base_dir, "documents")).select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text("text", "form"), 256).alias("restored_sha256"))
+
+
+def byte_pair_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ids of all documents by byte-pair ranks, as a checksum, and one of the bytes they decode to."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    ids = encode_texts(read_table(spark, base_dir, "documents"), ranks)
+    return decode_ids(ids, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("content", 256).alias("decoded_sha256"))
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def check_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the Merkle tree of all, tried on the document or, for a fifth of them,
+    on a copy whose capitals were lowered: these fail where there were any."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    copy = F.when(altered, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    siblings = F.flatten(F.transform("proof", lambda step: F.array(step["left"], step["right"])))
+    return merkle_proofs(read_table(spark, base_dir, "documents"), copy).select(
+        "doc_id", "leaf", "subroot", "root", digest_of(F.array_join(siblings, "")).alias("proof_sha256"),
+        folded("presented_leaf", "proof").alias("folded_root")).withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
