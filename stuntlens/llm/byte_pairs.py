@@ -9,6 +9,7 @@ of the lowest rank to join next, so a pre-token of any length takes n log n step
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -19,14 +20,15 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame
 
-from stuntlens.llm.text_arrays import list_column
+from stuntlens.llm.text_arrays import list_column, text_slices
 from stuntlens.llm.token_shards import PerfectHash
 
 # What the vocabulary's tokens were learnt from: contractions, words, numbers, other signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANK_AFTER_WORD = regex.compile(r"(?<=\S)\s")  # no pre-token reaches across such a place
 PART = 1 << 20  # characters split at a time
-HELD = 1 << 25  # characters of known pre-tokens
+HELD = 1 << 24  # characters of known pre-tokens
+BATCH_ROWS = 500
 
 
 class BytePairs:
@@ -42,11 +44,7 @@ class BytePairs:
         self.slot_tokens, self.slot_ids = [tokens[k] for k in order], ids[order].tolist()
         self.known: dict[str, bytes] = {}
         self.held = 0
-
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.sizes = np.full(int(ids[-1]) + 1, -1)
-        self.sizes[ids] = [len(t) for t in tokens]
-        self.starts = np.cumsum(np.maximum(self.sizes, 0)) - self.sizes
+        self.tokens = {rank: token for token, rank in ranks.items()}
 
     @classmethod
     def from_file(cls, path: str) -> BytePairs:
@@ -67,27 +65,29 @@ class BytePairs:
     def joined(self, piece: bytes) -> list[int]:
         """The ids of a piece from its single bytes, joined pair by pair, the lowest rank first and of
         equal ones the leftmost."""
-        ranks, size = self.ranks, len(piece)
+        rank_of, size = self.ranks.get, len(piece)
         ends = list(range(1, size + 1))  # of the part that starts here; 0 once it is joined to another
         before = list(range(-1, size))
-        pairs = [(ranks[piece[k:k + 2]], k) for k in range(size - 1) if piece[k:k + 2] in ranks]
+        pairs = [(rank, k) for k in range(size - 1) if (rank := rank_of(piece[k:k + 2])) is not None]
         heapify(pairs)
         while pairs:
             rank, left = heappop(pairs)
             right = ends[left]
-            if not right or right == size or ranks.get(piece[left:ends[right]]) != rank:
-                continue  # one of the two has been joined to another part since
-            end = ends[left] = ends[right]
-            ends[right] = 0
-            before[end] = left
-            if end < size and (rank := ranks.get(piece[left:ends[end]])) is not None:
+            if not right or right == size:
+                continue  # the part has been joined to another since
+            end = ends[right]
+            if rank_of(piece[left:end]) != rank:
+                continue  # one of the two has grown since
+            ends[left], ends[right], before[end] = end, 0, left
+            if end < size and (rank := rank_of(piece[left:ends[end]])) is not None:
                 heappush(pairs, (rank, left))
-            if left and (rank := ranks.get(piece[before[left]:end])) is not None:
+            if left and (rank := rank_of(piece[before[left]:end])) is not None:
                 heappush(pairs, (rank, before[left]))
         ids, start = [], 0
         while start < size:
-            ids.append(ranks[piece[start:ends[start]]])
-            start = ends[start]
+            end = ends[start]
+            ids.append(self.ranks[piece[start:end]])
+            start = end
         return ids
 
     def _learn(self, pieces: set[str]) -> None:
@@ -97,7 +97,7 @@ class BytePairs:
             self.held, new = 0, list(pieces)
         raw = [p.encode() for p in new]
         for text, piece, token in zip(new, raw, self.whole(raw)):
-            self.known[text] = np.array(self.joined(piece) if token is None else [token], "<i4").tobytes()
+            self.known[text] = array("i", self.joined(piece) if token is None else (token,)).tobytes()
             self.held += len(text)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -110,13 +110,9 @@ class BytePairs:
                 found[row].append(b"".join(map(self.known.__getitem__, pieces)))
         return [np.frombuffer(b"".join(parts), "<i4") for parts in found]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in a row, and how many each has."""
-        sizes = self.sizes[ids] if not len(ids) or 0 <= ids.min() <= ids.max() < len(self.sizes) else np.array([-1])
-        if (sizes < 0).any():
-            raise ValueError("the vocabulary lacks some of the ids")
-        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
-        return self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for; an id that isn't in the vocabulary raises a KeyError."""
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 def _groups(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
@@ -147,7 +143,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     in a file. A null or empty text has no ids. Nothing in a text counts as a special token."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks)
-        for batch in batches:
+        for batch, _, _ in text_slices(batches, "text", PART):
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "token_ids": list_column(
                 pairs.encode(batch.column("text").to_pylist()), pa.int32())})
 
@@ -160,12 +156,13 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     text. Null ids count as none. Ids that the vocabulary lacks raise an error."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks)
-        for batch in batches:
-            lists = batch.column("token_ids")
-            data, sizes = pairs.decode(lists.flatten().to_numpy())
-            counts = lists.value_lengths().fill_null(0).to_numpy()
-            ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))].astype(np.int64)
-            content = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "token_ids": lists, "content": content.cast(pa.binary())})
+        for whole in batches:
+            for start in range(0, len(whole), BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
+                lists = batch.column("token_ids")
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+                ids = np.split(lists.flatten().to_numpy(), ends[:-1])
+                yield pa.record_batch({"doc_id": batch.column("doc_id"), "token_ids": lists,
+                                       "content": pa.array(map(pairs.decode, ids), pa.binary())})
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids array<int>, content binary")

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from functools import cache
 
 import numpy as np
 import pytest
@@ -80,6 +81,7 @@ def test_rank_index_needs_few_pieces_for_even_lines():
     assert len(index.first) < len(values) / 100 and index.differences.itemsize == 1 and MOST_ERROR == 127
 
 
+@cache
 def reference_encoding():
     path = tokenizer_path(RANKS)
     return tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=byte_pairs(path).ranks, special_tokens={})
@@ -91,8 +93,7 @@ def test_byte_pairs_equal_the_reference_encoder(texts):
     pairs = byte_pairs(tokenizer_path(RANKS))
     found = pairs.encode(texts)
     assert [ids.tolist() for ids in found] == [reference_encoding().encode_ordinary(t) for t in texts]
-    data, sizes = pairs.decode(np.concatenate([np.zeros(0, np.int32), *found]))
-    assert data.tobytes() == "".join(texts).encode() and len(sizes) == sum(map(len, found))
+    assert [pairs.decode(ids).decode() for ids in found] == texts
 
 
 def test_long_texts_are_split_where_no_token_reaches(monkeypatch):
@@ -116,7 +117,7 @@ def test_encoded_rows_and_unknown_ids(spark, docs):
     assert decode_ids(encode_texts(docs.limit(0), path), path).count() == 0
     nothing = spark.createDataFrame([(1, None)], "doc_id long, token_ids array<int>")
     assert bytes(decode_ids(nothing, path).first().content) == b""
-    with pytest.raises(ValueError):
+    with pytest.raises(KeyError):
         byte_pairs(path).decode(np.array([50256]))
 
 
