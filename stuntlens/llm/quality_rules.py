@@ -9,8 +9,9 @@ families, by the least hash of a document's runs of words, which near copies hav
 and a line is kept where one family holds most of its documents.
 
 On pages that are mostly boilerplate, that least hash is often the boilerplate's own. So frequent
-lines that this count would keep are counted again, with families taken from the runs that few
-other documents have. Only documents with hardly any such runs, as near copies are, keep theirs.
+lines that this count would keep are counted again, with families taken from the lines that few
+other documents have. Only documents with hardly any such lines, as near copies are, keep theirs.
+Here lines are known by their own least hash, which a changed word seldom changes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ BLANK_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words
 FAMILY_BITS = 24  # left out of a family's hash, so that its value doesn't depend on a text's length
-SAMPLE = 32  # windows with the least hashes
 COPY_SHARE = 9  # of two texts that share 80 % of all their windows, each has one in 9 to itself
 
 
@@ -66,14 +66,19 @@ def _measured(docs: DataFrame, rule: QualityRule, host: str) -> DataFrame:
 
     # Each window's hash with its lowest bits replaced by its place: sorted, equal windows are
     # neighbours and still know where they were.
-    window = ", ".join(f"get(words, i + {k})" for k in range(WINDOW))
+    def window(words: str) -> str:
+        return "xxhash64(" + ", ".join(f"get({words}, i + {k})" for k in range(WINDOW)) + ")"
+
     placed = sized.withColumn("windows", F.expr(f"""sort_array(CASE WHEN n >= {WINDOW} THEN transform(
         sequence(0, n - {WINDOW}),
-        i -> shiftleft(shiftright(xxhash64({window}), bits), bits) | CAST(i AS BIGINT)) ELSE CAST(array() AS ARRAY<BIGINT>) END)"""))
+        i -> shiftleft(shiftright({window('words')}, bits), bits) | CAST(i AS BIGINT)) ELSE CAST(array() AS ARRAY<BIGINT>) END)"""))
     found = placed.withColumn("repeats", F.expr("""sort_array(transform(filter(windows, (x, i) ->
         coalesce(shiftright(x, bits) = shiftright(get(windows, i + 1), bits), false)
         OR coalesce(shiftright(x, bits) = shiftright(get(windows, i - 1), bits), false)),
         x -> x & (shiftleft(1L, bits) - 1)))"""))
+    line_keys = F.expr(f"""transform(transform(lines, x -> array_remove(split(x, r'{BLANK_RUN}'), '')), x -> CASE
+        WHEN size(x) >= {WINDOW} THEN array_min(transform(sequence(0, size(x) - {WINDOW}), i -> {window('x')}))
+        ELSE xxhash64(x) END)""")
     covered = F.expr(f"""aggregate(transform(repeats, (p, i) ->
         least({WINDOW}L, coalesce(get(repeats, i + 1) - p, {WINDOW}L))), 0L, (a, x) -> a + x)""")
     return found.select(
@@ -83,8 +88,9 @@ def _measured(docs: DataFrame, rule: QualityRule, host: str) -> DataFrame:
         (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
-        F.when(F.size("windows") > 0, F.transform(F.slice("windows", 1, SAMPLE), lambda x: F.shiftright(x, FAMILY_BITS))
-               ).otherwise(F.array(F.xxhash64("text"))).alias("sample"),
+        F.when(F.size("windows") > 0, F.shiftright(F.get("windows", F.lit(0)), FAMILY_BITS)
+               ).otherwise(F.xxhash64("text")).alias("family"),
+        line_keys.alias("line_keys"),
         F.transform(F.transform("lines", lambda x: F.lower(F.trim(x))),
                     lambda x: _line_hash(x, rule.long_line)).alias("line_hashes"),
         F.transform("lines", lambda x: F.length(x)).alias("line_chars"))
@@ -97,22 +103,25 @@ def _counted(carriers: DataFrame) -> DataFrame:
 
 
 def _own_families(measured: DataFrame, rule: QualityRule) -> DataFrame:
-    """(row, family) by the windows that few documents of the host have, if a document has more of
-    them than a near copy."""
-    windows = measured.select("row", "host", F.explode("sample").alias("window"))
-    shared = windows.groupBy(F.col("host").alias("on_host"), F.col("window").alias("shared")).agg(
+    """(row, family) by the lines that few documents of the host have, if they make up more of a
+    document than of a near copy."""
+    lines = measured.select("row", "host", "family", F.explode(F.arrays_zip("line_keys", "line_chars")).alias("x")).select(
+        "row", "host", "family", F.col("x.line_keys").alias("line"), F.col("x.line_chars").alias("chars"))
+    shared = measured.select(F.col("host").alias("on_host"), F.explode(F.array_distinct("line_keys")).alias("shared")).groupBy(
+        "on_host", "shared").agg(
         F.count("*").alias("docs")).where(2 * F.col("docs") > rule.line_families)
-    own = F.when(F.col("shared").isNull(), F.col("window"))
-    return windows.join(
-        shared, (F.col("window") == F.col("shared")) & F.col("host").eqNullSafe(F.col("on_host")), "left"
-    ).groupBy("row").agg(
-        F.when(COPY_SHARE * F.count(own) > F.count("*"), F.min(own)).otherwise(F.min("window")).alias("family"))
+    own = F.col("shared").isNull()
+    return lines.join(
+        shared, (F.col("line") == F.col("shared")) & F.col("host").eqNullSafe(F.col("on_host")), "left"
+    ).groupBy("row", "family").agg(
+        F.sum(F.when(own, F.col("chars")).otherwise(0)).alias("own_chars"), F.sum("chars").alias("chars"),
+        F.min(F.when(own, F.col("line"))).alias("own")
+    ).select("row", F.when(COPY_SHARE * F.col("own_chars") > F.col("chars"), F.col("own")).otherwise(F.col("family")).alias("family"))
 
 
 def boilerplate_lines(measured: DataFrame, rule: QualityRule) -> DataFrame:
     """(host, line) of the lines above the limits."""
-    carriers = measured.select("row", "host", F.get("sample", F.lit(0)).alias("family"),
-                               F.explode(F.array_distinct("line_hashes")).alias("line"))
+    carriers = measured.select("row", "host", "family", F.explode(F.array_distinct("line_hashes")).alias("line"))
     spread = (F.col("families") > rule.line_families) & (2 * F.col("most") <= F.col("docs"))
     frequent = stored(_counted(carriers).where(F.col("docs") > rule.line_families), "frequent-lines")
 
@@ -123,7 +132,7 @@ def boilerplate_lines(measured: DataFrame, rule: QualityRule) -> DataFrame:
     families = _own_families(measured.join(again.select("row").distinct(), "row", "left_semi"), rule)
     lines = frequent.where(spread).unionByName(_counted(again.join(families, "row")).where(spread))
 
-    hosts = measured.select("host", F.get("sample", F.lit(0)).alias("family")).distinct().groupBy("host").agg(
+    hosts = measured.select("host", "family").distinct().groupBy("host").agg(
         F.count("*").alias("all_families"))
     return lines.join(hosts, lines["host"].eqNullSafe(hosts["host"])).where(
         (F.col("line") < 0) | (100 * F.col("families") > rule.line_percent * F.col("all_families"))).select(lines["host"], "line")
@@ -154,6 +163,7 @@ def judge_documents(docs: DataFrame, rule: QualityRule = QualityRule(), host: st
 
 
 def keep_good_documents(docs: DataFrame, rule: QualityRule = QualityRule(), host: str = "source") -> DataFrame:
-    """The documents that pass all rules, with docs' own columns."""
+    """The documents that pass all rules, with docs' own columns. Rows that repeat a doc_id stay only if
+    all of them pass."""
     bad = judge_documents(docs, rule, host).where("NOT kept").select("doc_id")
     return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
