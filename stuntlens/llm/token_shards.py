@@ -29,6 +29,7 @@ from stuntlens.llm.tokenize import END_ID, encoder
 MAGIC = b"IDSHARD1"
 SHARD_BYTES = 256 << 20
 BATCH_BYTES = 8 << 20
+WRITE_BYTES = 1 << 20
 BATCH_KEYS = 16_384
 BITS_PER_KEY = 2
 RANK_BITS = 512
@@ -83,16 +84,27 @@ class _ShardWriter:
     def __init__(self, folder: str, width: int):
         self.path, self.file = open_output(folder, ".ids")
         self.width, self.keys, self.counts, self.bytes = width, [], [], 0
+        self.waiting: list[np.ndarray] = []
+        self.written = 0
 
     def add(self, key: int, ids: np.ndarray) -> None:
-        if len(ids) and int(ids.max()) >> 8 * self.width:
-            raise ValueError(f"id {ids.max()} needs more than {self.width} bytes")
-        self.file.write(ids.astype(f"<u{self.width}").tobytes())
         self.keys.append(key)
         self.counts.append(len(ids))
         self.bytes += len(ids) * self.width
+        self.waiting.append(ids)
+        if self.bytes - self.written >= WRITE_BYTES:
+            self._write()
+
+    def _write(self) -> None:
+        if self.waiting:
+            ids = np.concatenate(self.waiting)
+            if len(ids) and int(ids.max()) >> 8 * self.width:
+                raise ValueError(f"id {ids.max()} needs more than {self.width} bytes")
+            self.file.write(ids.astype(f"<u{self.width}").tobytes())
+        self.waiting, self.written = [], self.bytes
 
     def close(self) -> dict:
+        self._write()
         keys, counts = np.array(self.keys, np.int64), np.array(self.counts, np.int64)
         starts = np.cumsum(counts) - counts
         distinct, first = np.unique(keys, return_index=True)  # a repeated key leads to its first document

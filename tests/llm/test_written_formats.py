@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stuntlens.llm import packing, token_shards, warc_zstd
+from stuntlens.llm import packing, token_shards, tokenize, warc_zstd
 from stuntlens.llm.tokenize import tokenizer_path
 from stuntlens.work import fresh_dir
 
@@ -29,10 +29,19 @@ def docs(spark):
 
 def expected_ids(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return {1000 - i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(TEXTS)}
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("literal", [False, True])
+def test_pieces_have_the_ids_of_whole_texts(monkeypatch, name, literal):
+    monkeypatch.setattr(tokenize, "CACHED_PIECES", 40)
+    own, plain = tokenize.Encoder(tokenizer_path(name), literal), Tokenizer.from_file(tokenizer_path(name))
+    plain.encode_special_tokens = literal
+    for text in TEXTS * 2:
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 400
     html = {i: x for i, x in enumerate([None, "", "short", "short", long, long, "x" * 999, "x" * 999, "\r\n\r\n" * 400, long])}
