@@ -102,5 +102,5 @@ def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, rule: Mix
     whole: one taken in part is in the mix if that is at least half of it."""
     taken = mix_sources(docs, quality, rule).where("size > 0").groupBy("doc_id").agg(
         F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[docs[c] for c in docs.columns])
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).join(taken, F.col("id") == F.col("doc_id"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

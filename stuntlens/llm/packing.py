@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences of one length, in the documents' order.
 
 Where to cut is found by dynamic programming: the cost of a cutting is the padding it needs
-plus a penalty for each cut inside a document, smaller between sentences than within one. The
-least cost up to each possible cut comes from a monotone queue of those one sequence length
-before it, so the work is linear in the number of possible cuts.
+plus a penalty for each cut inside a document. Only sentences that no sequence can hold are cut
+within. The least cost up to each possible cut comes from a monotone queue of those one sequence
+length before it, so the work is linear in the number of possible cuts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ BATCH_PIECES = 2000
 @dataclass(frozen=True)
 class PackingRule:
     """Sequence length in tokens; penalties, in tokens of padding, for a cut between sentences
-    and for one within a sentence; and how far apart cuts within long sentences may lie."""
+    and for one within a sentence that is longer than a sequence; and how far apart such cuts may lie."""
 
     length: int = 2048
     sentence_cut: int = 2
@@ -39,7 +39,7 @@ def possible_cuts(document_ends: np.ndarray, sentence_ends: np.ndarray, rule: Pa
     """Positions where a sequence may end, and the penalty of each."""
     ends = np.union1d(document_ends, sentence_ends)
     starts = np.append(0, ends[:-1])
-    counts = (ends - starts - 1) // rule.inner_step
+    counts = np.where(ends - starts > rule.length, (ends - starts - 1) // rule.inner_step, 0)
     number = np.arange(1, counts.sum() + 1) - np.repeat(np.cumsum(counts) - counts, counts)
     cuts = np.union1d(ends, np.repeat(starts, counts) + number * rule.inner_step)
     penalty = np.full(len(cuts), rule.inner_cut)

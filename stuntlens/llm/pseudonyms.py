@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-KEY_CONF = "spark.stuntlens.pseudonym.key"
+KEY_CONF = "spark.stuntlens.pseudonym.secret"  # Spark hides settings of such names in its logs
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
@@ -35,6 +36,10 @@ KINDS = {
 HINT = re.compile(r"[@\d]|[0-9a-fA-F]{32}")
 
 
+# Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+
 class Permutation:
     """Keyed permutations of the integers below any size."""
 
@@ -104,7 +109,8 @@ class Pseudonymizer:
         digits = re.sub(r"\D", "", found)
         if kind == "email":
             name, _, domain = found.partition("@")
-            return self._letters(name, ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), kind) + "@" + domain
+            new = self._letters(name.lower(), ("0123456789", "abcdefghijklmnopqrstuvwxyz"), kind)
+            return "".join(c.upper() if old.isupper() else c for c, old in zip(new, name)) + "@" + domain
         if kind == "token":
             return self._letters(found, ("0123456789abcdef" if found.lower() == found else "0123456789ABCDEF",), kind)
         if kind == "ip":
@@ -116,9 +122,9 @@ class Pseudonymizer:
         if kind == "date":
             return self._date(found)
         if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=[ .(-])|", found)[0]
-            number = digits[len(country) - 1 if country else 0:]
-            return country + _refill(found[len(country):], self._digits(number, kind)) if 7 <= len(digits) <= 15 else None
+            country = COUNTRY.match(digits) if found.startswith("+") else None
+            known = country.end() if country else 0
+            return _refill(found, digits[:known] + self._digits(digits[known:], kind)) if 7 <= len(digits) <= 15 else None
         if not passes_check_digit(digits):
             return None
         body = self._digits(digits[:-1], kind)
@@ -165,18 +171,20 @@ def session_key(spark: SparkSession) -> bytes:
 
 def pseudonymize(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """docs (text and any other columns) with personal data in text replaced, and the column
-    n_pseudonyms, the number of values replaced. A null text stays null."""
+    n_pseudonyms, the number of values replaced, unless docs have a column of that name. A null text
+    stays null. The forms of a phone number, and an address in capitals or not, keep one pseudonym."""
     key = key or session_key(docs.sparkSession)
-    names = [c for c in docs.columns if c != "n_pseudonyms"]
-    schema = docs.select(*names).schema.add("n_pseudonyms", "long")
+    counted = "n_pseudonyms" not in docs.columns
+    schema = docs.select("*", *[F.lit(0).cast("long").alias("n_pseudonyms")] * counted).schema
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pseudonymizer(key)
         for batch in batches:
             pairs = [(None, 0) if x is None else own.text(x) for x in batch.column("text").to_pylist()]
-            columns = {name: batch.column(name) for name in names}
+            columns = dict(zip(batch.schema.names, batch.columns))
             columns["text"] = pa.array([t for t, _ in pairs], pa.string())
-            columns["n_pseudonyms"] = pa.array([n for _, n in pairs], pa.int64())
+            if counted:
+                columns["n_pseudonyms"] = pa.array([n for _, n in pairs], pa.int64())
             yield pa.record_batch(columns)
 
-    return docs.select(*names).mapInArrow(replace, schema)
+    return docs.mapInArrow(replace, schema)

@@ -130,6 +130,12 @@ def test_packed_pieces_hold_every_id_once(docs):
     assert padding < 0.05 * sum(map(len, want.values()))
 
 
+def test_sentences_are_cut_only_where_none_else_fits():
+    rule = packing.PackingRule(length=100)
+    cuts, _ = packing.possible_cuts(np.array([90, 400]), np.array([40, 90, 350]), rule)
+    assert cuts.tolist() == [40, 90, *range(122, 350, 32), 350, 400]
+
+
 def test_best_cuts_equal_brute_force():
     rng = np.random.default_rng(6)
     for _ in range(30):
