@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stuntlens import functions as fx
-from stuntlens.operators import maps, spatial
+from stuntlens.operators import maps, merged_polygons, spatial
 from stuntlens.plans.context import ReportContext
 from stuntlens.sinks.files import write_feature_collections
 from stuntlens.sinks.geojson import feature_json, geometry_json
@@ -28,6 +28,12 @@ def map_subdistrict_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return maps.map_subdistrict_rates(ctx.tables.manifest, ctx.facts, ctx.boundaries)
 
 
+def subdistrict_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subdistrict polygons merged from those of their villages, coloured by stunting rate."""
+    ctx = ReportContext(spark, base_dir)
+    return merged_polygons.subdistrict_map(ctx.tables.manifest, map_subdistrict_rates(spark, base_dir), ctx.lonlat)
+
+
 def map_centre_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     return maps.map_centre_rates(ctx.tables.manifest, ctx.facts, ctx.boundaries)
