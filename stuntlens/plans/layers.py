@@ -41,7 +41,7 @@ def refresh_boundary_layers(spark: SparkSession, base_dir: str, out_dir: str | N
     polygons where none was delivered.
 
     A layer is replaced as a whole, and only by a later delivery than the table holds, so runs may
-    repeat and deliveries may come in any order.
+    repeat and deliveries may come in any order. Landed polygons are taken anew by each run.
     """
     ensure_checkpoint_dir(spark)
     table = posixpath.join(out_dir or fresh_dir(spark, "boundary_layers"), "layers")
@@ -54,7 +54,8 @@ def refresh_boundary_layers(spark: SparkSession, base_dir: str, out_dir: str | N
     latest = features.groupBy("layer_id").agg(F.max(version).alias("version"))
     if path_exists(spark, table):
         held = spark.read.schema(CURRENT).parquet(table).groupBy("layer_id").agg(F.max(version).alias("held"))
-        latest = latest.join(held, "layer_id", "left").where("held IS NULL OR version > held").drop("held")
+        latest = latest.join(held, "layer_id", "left").where(
+            "held IS NULL OR version > held OR version.delivered_at IS NULL AND held.delivered_at IS NULL").drop("held")
     new = features.join(latest, "layer_id").where(version.eqNullSafe(F.col("version"))).withColumn(
         "geometry", geo.to_lonlat("geometry", "crs")).select(*CURRENT.names).checkpoint()
     write_partitioned_parquet(new, table, ["layer_id"])

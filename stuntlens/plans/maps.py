@@ -115,15 +115,19 @@ def village_focus_box(spark: SparkSession, base_dir: str, name: str = DEFAULT_VI
                                   maps.layer_extent(ctx.lonlat))
 
 
+def map_features(layer: DataFrame, lonlat: DataFrame) -> DataFrame:
+    """A GeoJSON feature for each row of a map layer, with the keys that order a report's features."""
+    shapes = lonlat.select("layer_id", "feature_no", geometry_json("geometry").alias("shape"))
+    rows = layer.withColumn("fill_color", fx.map_fill_color("persen_stunting")).join(
+        shapes, ["layer_id", "feature_no"], "left")
+    return rows.select("report_id", "feature_no", "row_no", "target_row_no", feature_json().alias("feature_json"))
+
+
 def export_map_geojson(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """GeoJSON feature per map row; one FeatureCollection file per report is written too."""
     ctx = ReportContext(spark, base_dir)
-    shapes = ctx.lonlat.select("layer_id", "feature_no", geometry_json("geometry").alias("shape"))
-    rows = ctx.map_layer.withColumn("fill_color", fx.map_fill_color("persen_stunting")).join(
-        shapes, ["layer_id", "feature_no"], "left")
     ensure_checkpoint_dir(spark)
-    features = rows.select("report_id", "feature_no", "row_no", "target_row_no",
-                           feature_json().alias("feature_json")).checkpoint()
+    features = map_features(ctx.map_layer, ctx.lonlat).checkpoint()
     out = out_dir or fresh_dir(spark, "map_geojson")
     write_feature_collections(features, out, ["feature_no", "row_no", "target_row_no"])
     return features

@@ -26,6 +26,8 @@ SCANNED = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+BATCH_CELLS = 500_000
+
 _ARROW_SCHEMA = pa.schema([
     ("path", pa.string()), ("format", pa.string()), ("row_no", pa.int32()),
     ("cells", pa.list_(pa.string())), ("error", pa.string()),
@@ -40,16 +42,18 @@ def _ship_by_value() -> None:
 
 
 def _decode_batches(batches):
-    """mapInArrow body: the sheet rows of each file, or one error row, as a batch of their own."""
+    """mapInArrow body: the sheet rows of each file, or one error row, in batches of their own."""
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
             fmt, rows, error = decode_report_file(path.as_py(), content.as_py())
             if error is not None:
                 rows = [(None, None)]
-            yield pa.RecordBatch.from_pydict({
-                "path": [path.as_py()] * len(rows), "format": [fmt] * len(rows),
-                "row_no": [row_no for row_no, _ in rows], "cells": [cells for _, cells in rows],
-                "error": [error] * len(rows)}, schema=_ARROW_SCHEMA)
+            step = max(1, BATCH_CELLS // max(len(rows[0][1] or ()), 1))
+            for part in (rows[k:k + step] for k in range(0, len(rows), step)):
+                yield pa.RecordBatch.from_pydict({
+                    "path": [path.as_py()] * len(part), "format": [fmt] * len(part),
+                    "row_no": [row_no for row_no, _ in part], "cells": [cells for _, cells in part],
+                    "error": [error] * len(part)}, schema=_ARROW_SCHEMA)
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:

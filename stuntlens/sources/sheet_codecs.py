@@ -15,7 +15,7 @@ import zipfile
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
-SHEET_COLUMNS = 16_384  # the most a worksheet can have
+SHEET_COLUMNS, SHEET_ROWS = 16_384, 1_048_576  # the most a worksheet can have
 ZIP_SIGNATURE = b"PK\x03\x04"
 
 # Banner above an exported table; the whole match is kept as the stamp text.
@@ -263,12 +263,16 @@ def xlsx_sheet_rows(content: bytes):
                 else:
                     text = v
                 if text is not None:
+                    if not (1 <= row_no_cell <= SHEET_ROWS and 1 <= col <= SHEET_COLUMNS):
+                        return [], "a cell lies outside the sheet"
                     values[(row_no_cell, col)] = text
     if not values:
         return [], None
     height = max(r for r, _ in values)
     width = max(c for _, c in values)
-    rows = [(r, [values.get((r, c)) for c in range(1, width + 1)]) for r in range(1, height + 1)]
+    filled, empty = {r for r, _ in values}, [None] * width  # rows without values share one list
+    rows = [(r, [values.get((r, c)) for c in range(1, width + 1)] if r in filled else empty)
+            for r in range(1, height + 1)]
     return rows, None
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from stuntlens.plans import layers
 from stuntlens.sources.shapefiles import build_polygons
 
@@ -44,3 +46,14 @@ def test_latest_delivery_is_current_whatever_the_order(spark, data_root, tmp_pat
     failed = layers.unreadable_shapefile_sets(spark, base).collect()
     good = {r.source_path for r in layers.scan_boundary_shapefiles(spark, base).select("source_path").distinct().collect()}
     assert failed and all(r.reason and r.source_path not in good for r in failed)
+
+
+def test_landed_layers_follow_their_table(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.01")
+    landed = spark.read.parquet(os.path.join(base, "village_boundaries.parquet")).withColumn("layer_id", F.lit("landed only"))
+    for name, table in (("old", landed), ("new", landed.withColumn("NAMOBJ", F.lit("renamed")))):
+        (tmp_path / name).mkdir()
+        table.write.parquet(str(tmp_path / name / "village_boundaries.parquet"))
+        (tmp_path / name / "boundary_files.parquet").symlink_to(os.path.join(base, "boundary_files.parquet"))
+        current = layers.refresh_boundary_layers(spark, str(tmp_path / name), str(tmp_path / "out")).where("layer_id = 'landed only'")
+    assert current.count() == landed.count() and current.where("NAMOBJ != 'renamed'").isEmpty()

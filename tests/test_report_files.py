@@ -127,3 +127,15 @@ def test_mixed_scan_reads_both_formats_in_one_pass(spark, files_df):
     assert formats == {"/up/status_1.xls": "html", "/up/target_1.xlsx": "xlsx"}
     failed = {r.path: r.reason for r in failed_files(scanned).collect()}
     assert failed == {"/up/broken.xls": "no table found"}
+
+
+def test_cells_outside_a_sheet_fail_alone(spark):
+    from stuntlens.sources.report_files import scan_report_files
+
+    workbooks = {"far": {"A1": ("n", "1"), "A2000000": ("n", "2")}, "wide": {"XFE1": ("n", "1")}, "zero": {"A0": ("n", "1")},
+                 "last": {"A1": ("n", "1"), "B1048576": ("n", "2")}, "good": {"A2": ("n", "7")}}
+    files = spark.createDataFrame([(k, _workbook(v, [])) for k, v in workbooks.items()], "path string, content binary")
+    rows = scan_report_files(files).groupBy("path", "error").count().collect()
+    assert {(r.path, r.error, r["count"]) for r in rows} == {
+        *((name, "a cell lies outside the sheet", 1) for name in ("far", "wide", "zero")),
+        ("last", None, 1_048_576), ("good", None, 2)}
