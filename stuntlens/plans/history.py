@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stuntlens.operators import early_warning, maps, panels
+from stuntlens.operators import rate_shifts, renamed_villages
 from stuntlens.plans.context import ReportContext
 from stuntlens.plans.curated import CuratedTable
 from stuntlens.schemas import FACT_TABLE_COLUMNS, FACTS
@@ -120,3 +121,13 @@ def forecast_village_stunting(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     return early_warning.report_anomaly_scores(ctx.candidates, ctx.candidate_facts, ctx.trend)
+
+
+def centre_rate_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a centre's rate moved to a new level, with the levels before and after."""
+    return rate_shifts.centre_rate_shifts(panels.centre_month_over_month(ReportContext(spark, base_dir).curated))
+
+
+def renamed_village_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Villages spelled differently from one reported month to the next."""
+    return renamed_villages.renamed_village_links(ReportContext(spark, base_dir).trend)
