@@ -13,7 +13,8 @@ MONTHS = ["regency_code", "period", "next_period"]
 
 def _vanished_and_new(trend: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Names of a regency's month that its next reported month lacks, and names new in that one."""
-    names = trend.select("regency_code", "period", F.col("join_key").alias("name")).distinct()
+    ensure_checkpoint_dir(trend.sparkSession)
+    names = trend.select("regency_code", "period", F.col("join_key").alias("name")).distinct().checkpoint()
     pairs = names.select("regency_code", "period").distinct().withColumn(
         "next_period", F.lead("period").over(Window.partitionBy("regency_code").orderBy("period"))).where("next_period IS NOT NULL")
     old = names.join(pairs, ["regency_code", "period"])
