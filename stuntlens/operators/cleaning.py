@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stuntlens import functions as fx
@@ -31,11 +31,14 @@ def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def _keep_data_rows(rows: DataFrame) -> DataFrame:
+def is_data_row() -> Column:
+    """True for the sheet rows that cleaning keeps."""
     centre = F.col("puskesmas")
-    return rows.where(
-        (F.col("row_no") > HEADER_ROWS) & ~fx.is_missing(centre) & ~fx.is_label_row(centre)
-    )
+    return (F.col("row_no") > HEADER_ROWS) & ~fx.is_missing(centre) & ~fx.is_label_row(centre)
+
+
+def _keep_data_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(is_data_row())
 
 
 def _named(rows: DataFrame, counts) -> DataFrame:
@@ -55,7 +58,11 @@ def _one_copy(rows: DataFrame) -> DataFrame:
 
 def clean_status_rows(status_rows: DataFrame) -> DataFrame:
     """Data rows of status sheets with cleaned names, join key, 16 counts and D, U, S, W."""
-    rows = _one_copy(_named(_keep_data_rows(status_rows), STATUS_COUNTS))
+    return with_totals(_one_copy(_named(_keep_data_rows(status_rows), STATUS_COUNTS)))
+
+
+def with_totals(rows: DataFrame) -> DataFrame:
+    """Add the children weighed (d), underweight (u), stunted (s) and wasted (w) of each row."""
     c = F.col
     return rows.withColumns({
         "d": reduce(lambda a, b: a + b, [c(x) for x in WEIGHT_FOR_AGE]),

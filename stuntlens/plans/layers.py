@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stuntlens.functions import geometry as geo
+from stuntlens.operators import village_lineage as lineage
 from stuntlens.plans.curated import path_exists
 from stuntlens.schemas import GEOMETRY
 from stuntlens.sinks.files import write_partitioned_parquet
@@ -60,3 +61,8 @@ def refresh_boundary_layers(spark: SparkSession, base_dir: str, out_dir: str | N
         "geometry", geo.to_lonlat("geometry", "crs")).select(*CURRENT.names).checkpoint()
     write_partitioned_parquet(new, table, ["layer_id"])
     return spark.read.schema(CURRENT).parquet(table).drop("delivered_at").select(*CURRENT.names[:-1])
+
+
+def village_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The villages of each boundary delivery linked to those of the next by the area they share."""
+    return lineage.village_lineage(scan_boundary_shapefiles(spark, base_dir))

@@ -6,13 +6,17 @@ DataFrame; jobs that must persist their result write it and return what they rea
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stuntlens.operators import audits, cleaning, rollups
+from stuntlens.operators import audits, cleaning, restored_villages, rollups
 from stuntlens.plans.context import ReportContext
 from stuntlens.schemas import FACTS, STATUS_COUNTS, TARGET_COUNTS
 from stuntlens.sinks.files import read_report_rows, write_report_rows
-from stuntlens.work import fresh_dir
+from stuntlens.sources.report_files import scan_report_files
+from stuntlens.work import ensure_checkpoint_dir, fresh_dir
 
 
 def clean_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,3 +143,21 @@ def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     return rollups.period_labels(ctx.tables.manifest, ctx.star.times)
 
+
+
+def restore_lost_villages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Village rows of all status sheets with those that cleaning loses or misreads.
+
+    Writes them as the table `villages`, and each report's stunting rate before and after as `rates`.
+    """
+    ensure_checkpoint_dir(spark)
+    t = ReportContext(spark, base_dir).tables
+    out = out_dir or fresh_dir(spark, "restored_villages")
+    paths = t.manifest.join(t.status_rows, "report_id", "left_anti").select(F.col("status_path").alias("path"))
+    scanned = scan_report_files(t.report_files.join(paths, "path", "left_semi")).checkpoint()
+    sheets = restored_villages.status_sheets(t.manifest, t.status_rows, scanned)
+    villages = posixpath.join(out, "villages")
+    restored_villages.restored_villages(sheets).write.mode("overwrite").parquet(villages)
+    restored = spark.read.parquet(villages)
+    restored_villages.restated_rates(sheets, restored).write.mode("overwrite").parquet(posixpath.join(out, "rates"))
+    return restored
