@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stuntlens import functions as fx
+from stuntlens.work import ensure_checkpoint_dir
 
 MIN_COUNT = 5
 GROUP_KEYS = ("regency_code", "centre_clean", "village_clean")
@@ -30,8 +31,9 @@ def sums_by_level(facts: DataFrame) -> list[DataFrame]:
                                  for name, column in MEASURES.items()]))
     rows = facts.select("period", "regency_code", fx.clean_name("puskesmas").alias("centre_clean"),
                         fx.clean_name("desa").alias("village_clean"), stacked)
-    levels = []
-    for level in reversed(range(len(LEVELS))):
+    rows = rows.groupBy(*_keys(len(GROUP_KEYS))).agg(F.sum("value").alias("value")).checkpoint()
+    levels = [rows]
+    for level in reversed(range(len(GROUP_KEYS))):
         rows = rows.groupBy(*_keys(level)).agg(F.sum("value").alias("value"))
         levels.insert(0, rows)
     return levels
@@ -47,6 +49,7 @@ def hide_small_counts(facts: DataFrame, min_count: float = MIN_COUNT) -> DataFra
     Counts above 0 and below min_count in absolute value are hidden, and as few others as keep them
     from being worked out. Of the parts of a total, the smallest count that isn't 0 is hidden first.
     """
+    ensure_checkpoint_dir(facts.sparkSession)
     small, hidden = _is_small(min_count), None
     published = []
     for level, sums in enumerate(sums_by_level(facts)):

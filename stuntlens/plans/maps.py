@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stuntlens import functions as fx
-from stuntlens.operators import maps, merged_polygons, spatial
+from stuntlens.operators import maps, merged_polygons, placed_villages, scan_clusters, spatial
 from stuntlens.plans.context import ReportContext
 from stuntlens.sinks.files import write_feature_collections
 from stuntlens.sinks.geojson import feature_json, geometry_json
@@ -151,3 +153,23 @@ def fuzzy_village_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     return spatial.fuzzy_village_name_match(ctx.accepted, ctx.facts, ctx.boundaries)
 
+
+
+def place_repeated_villages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each village on a polygon of its own, and the subdistrict rates that follow; both are written."""
+    ctx = ReportContext(spark, base_dir)
+    out = out_dir or fresh_dir(spark, "placed_villages")
+    villages = posixpath.join(out, "villages")
+    placed_villages.place_repeated_villages(ctx.accepted, ctx.star.clean_status, ctx.lonlat).write.mode(
+        "overwrite").parquet(villages)
+    placed = spark.read.parquet(villages)
+    placed_villages.placed_subdistrict_rates(placed).write.mode("overwrite").parquet(
+        posixpath.join(out, "subdistrict_rates"))
+    return placed
+
+
+def stunting_scan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each report's strongest spatial cluster of stunting, with the chance of one as strong."""
+    ctx = ReportContext(spark, base_dir)
+    return scan_clusters.stunting_scan_clusters(
+        place_repeated_villages(spark, base_dir), maps.report_layers(ctx.tables.manifest), ctx.lonlat)
