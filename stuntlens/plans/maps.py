@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from stuntlens import functions as fx
-from stuntlens.operators import maps, merged_polygons, placed_villages, scan_clusters, spatial
+from stuntlens.operators import maps, merged_polygons, placed_villages, scan_clusters, simplified_borders, spatial
 from stuntlens.plans.context import ReportContext
 from stuntlens.sinks.files import write_feature_collections
 from stuntlens.sinks.geojson import feature_json, geometry_json
@@ -173,3 +173,14 @@ def stunting_scan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = ReportContext(spark, base_dir)
     return scan_clusters.stunting_scan_clusters(
         place_repeated_villages(spark, base_dir), maps.report_layers(ctx.tables.manifest), ctx.lonlat)
+
+
+def simplified_map_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         tolerance: float = simplified_borders.TOLERANCE) -> DataFrame:
+    """Village polygons with simplified borders; one GeoJSON file of them per report is written too."""
+    ctx = ReportContext(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    simple = simplified_borders.simplified_layers(ctx.lonlat, tolerance).checkpoint()
+    write_feature_collections(map_features(ctx.map_layer, simple), out_dir or fresh_dir(spark, "simplified_geojson"),
+                              ["feature_no", "row_no", "target_row_no"])
+    return simple
