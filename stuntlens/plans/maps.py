@@ -155,24 +155,30 @@ def fuzzy_village_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-def place_repeated_villages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each village on a polygon of its own, and the subdistrict rates that follow; both are written."""
-    ctx = ReportContext(spark, base_dir)
-    out = out_dir or fresh_dir(spark, "placed_villages")
+def _place_villages(ctx: ReportContext, lonlat: DataFrame, out: str) -> DataFrame:
     villages = posixpath.join(out, "villages")
-    placed_villages.place_repeated_villages(ctx.accepted, ctx.star.clean_status, ctx.lonlat).write.mode(
+    placed_villages.place_repeated_villages(ctx.accepted, ctx.star.clean_status, lonlat).write.mode(
         "overwrite").parquet(villages)
-    placed = spark.read.parquet(villages)
+    placed = ctx.spark.read.parquet(villages)
     placed_villages.placed_subdistrict_rates(placed).write.mode("overwrite").parquet(
         posixpath.join(out, "subdistrict_rates"))
     return placed
 
 
+def place_repeated_villages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each village on a polygon of its own, and the subdistrict rates that follow; both are written."""
+    ctx = ReportContext(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    return _place_villages(ctx, ctx.lonlat.checkpoint(), out_dir or fresh_dir(spark, "placed_villages"))
+
+
 def stunting_scan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each report's strongest spatial cluster of stunting, with the chance of one as strong."""
     ctx = ReportContext(spark, base_dir)
-    return scan_clusters.stunting_scan_clusters(
-        place_repeated_villages(spark, base_dir), maps.report_layers(ctx.tables.manifest), ctx.lonlat)
+    ensure_checkpoint_dir(spark)
+    lonlat = ctx.lonlat.checkpoint()
+    placed = _place_villages(ctx, lonlat, fresh_dir(spark, "placed_villages"))
+    return scan_clusters.stunting_scan_clusters(placed, maps.report_layers(ctx.tables.manifest), lonlat)
 
 
 def simplified_map_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None,
