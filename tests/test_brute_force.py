@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from stuntlens.operators import spatial
 from stuntlens.plans import history, maps
 from stuntlens.plans.context import ReportContext
 
@@ -56,6 +57,16 @@ def test_adjacency_equals_all_pairs_check(spark, small_dir):
     assert got == expected
 
 
+def test_vertices_meet_across_cells_without_many_copies(spark):
+    width = spatial.CELL_TOLERANCES * 1e-6
+    at = [(k * width + d, -k * width - d) for k in range(1, 4) for d in (-4e-7, 4e-7)]  # beside cell corners
+    far = [(k * 0.0013 * 2**0.5, 1 + k * 0.0017 * 3**0.5) for k in range(1, 601)]
+    lonlat = spark.createDataFrame([("a", 0, [[at[::2] + far]]), ("a", 1, [[at[1::2]]]), ("b", 2, [[at]])],
+                                   "layer_id string, feature_no long, geometry array<array<array<struct<x:double,y:double>>>>")
+    assert [tuple(r) for r in spatial.village_adjacency(lonlat).collect()] == [("a", 0, 1)]
+    assert spatial.cell_points(lonlat.where("feature_no = 0"), 1e-6).count() < 1.2 * 603
+
+
 def test_hotspot_clusters_equal_graph_search(spark, small_dir):
     base_dir = small_dir
     ctx = ReportContext(spark, base_dir)
