@@ -10,12 +10,11 @@ from pyspark.sql import types as T
 
 from stuntlens.functions import geometry as geo
 from stuntlens.operators import village_lineage as lineage
-from stuntlens.plans.curated import path_exists
 from stuntlens.schemas import GEOMETRY
 from stuntlens.sinks.files import write_partitioned_parquet
 from stuntlens.sources.shapefiles import scan_shapefile_sets
 from stuntlens.sources.tables import LandedTables
-from stuntlens.work import ensure_checkpoint_dir, fresh_dir
+from stuntlens.work import ensure_checkpoint_dir, fresh_dir, path_exists
 
 CURRENT = T.StructType([
     T.StructField("layer_id", T.StringType()), T.StructField("feature_no", T.LongType()),

@@ -17,12 +17,11 @@ from pyspark.sql import types as T
 
 from stuntlens.operators import maps, rollups
 from stuntlens.plans.context import ReportContext
-from stuntlens.plans.curated import complete_versions, version_folder
 from stuntlens.plans.layers import refresh_boundary_layers
 from stuntlens.plans.maps import map_features
 from stuntlens.schemas import CENTRE_COLUMNS, FACT_COLUMNS, REGION_COLUMNS, TIME_COLUMNS
 from stuntlens.sinks.files import CSV_OPTIONS, write_feature_collections, write_partitioned_csv
-from stuntlens.work import ensure_checkpoint_dir, fresh_dir
+from stuntlens.work import complete_versions, ensure_checkpoint_dir, fresh_dir, version_folder
 
 MAP = "peta"
 COUNTED = {"fact": "fact_rows", "dim_wilayah": "region_rows", "data_agregat_puskesmas": "centre_rows"}

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from stuntlens import functions as fx
 from stuntlens.plans.context import ReportContext
-from stuntlens.plans.curated import CuratedTable, complete_versions, version_folder
+from stuntlens.plans.curated import CuratedTable
 from stuntlens.plans.history import CURATED
-from stuntlens.work import ensure_checkpoint_dir, fresh_dir
+from stuntlens.work import complete_versions, ensure_checkpoint_dir, fresh_dir, version_folder
 
 WAREHOUSE = T.StructType([T.StructField(f.name, T.LongType() if f.name in ("id_wilayah", "id_waktu") else f.dataType)
                           for f in CURATED.fields])

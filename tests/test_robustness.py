@@ -12,7 +12,7 @@ from stuntlens.operators.components import connected_components
 from stuntlens.operators.panels import smoothed_village_rates
 from stuntlens.plans import maps
 from stuntlens.schemas import FACTS
-from stuntlens.sinks.files import read_report_rows, write_report_rows
+from stuntlens.sinks.files import read_report_rows, write_partitioned_csv, write_report_rows
 from stuntlens.sources.report_files import scan_report_files
 from stuntlens.sources.sheet_codecs import html_sheet_rows
 
@@ -71,6 +71,20 @@ def test_reports_that_fail_later_lose_their_rows(spark, tmp_path):
     assert read_report_rows(spark, empty, FACTS).collect() == []
 
 
+def test_statuses_take_one_folder_a_run(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id AS report_id", "id AS row_no")
+    write_report_rows(rows, rows.selectExpr("report_id", "report_id < 50 AS ok").coalesce(1), str(tmp_path))
+    assert len([f for f in tmp_path.rglob("*.parquet") if f.parts[len(tmp_path.parts)] != "rows"]) == 1
+    assert read_report_rows(spark, str(tmp_path), rows.schema).count() == 50
+
+
+def test_small_files_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(60).selectExpr("id AS report_id", "id AS value")
+    write_partitioned_csv(rows, str(tmp_path), ["value"])
+    files = [f.name for f in tmp_path.glob("report_id=*/*.csv")]
+    assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 1
+
+
 def test_components_of_long_chains(spark):
     chain = spark.range(3000).selectExpr("(id * 7919) % 3001 AS a", "((id + 1) * 7919) % 3001 AS b")
     apart = spark.createDataFrame([(10_001, 10_000), (10_001, 10_002), (5000, 5000), (None, 5001)], "a long, b long")
