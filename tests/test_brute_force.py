@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -67,6 +68,16 @@ def test_vertices_meet_across_cells_without_many_copies(spark):
     assert spatial.cell_points(lonlat.where("feature_no = 0"), 1e-6).count() < 1.2 * 603
 
 
+def test_deletion_variants_are_spread_over_tasks(spark):
+    names = ["", "A", "ABBA", "SUKA", "SUKALESTARI", "WONO SARI", "ÉÈ"]
+    variants = spatial.deletion_variants(spark.createDataFrame([(n,) for n in names], "name string").distinct(), "name", 2)
+    texts = {(n, "".join(c for k, c in enumerate(n) if k not in cut))
+             for n in names for cut in product(range(-1, len(n)), repeat=2)}
+    expected = spark.createDataFrame(sorted(texts), "name string, text string").selectExpr("name", "xxhash64(text)")
+    assert sorted(map(tuple, variants.collect())) == sorted(map(tuple, expected.collect()))
+    assert variants.rdd.getNumPartitions() > 1
+
+
 def test_hotspot_clusters_equal_graph_search(spark, small_dir):
     base_dir = small_dir
     ctx = ReportContext(spark, base_dir)
