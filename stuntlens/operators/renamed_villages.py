@@ -48,9 +48,14 @@ def one_to_one(pairs: DataFrame, group: list[str], old: str, new: str, order: li
 def renamed_village_links(trend: DataFrame, max_distance: int = MAX_EDIT_DISTANCE) -> DataFrame:
     """Links between names that end and names that begin from one month to the next, at an edit distance
     of at most max_distance, the closest first and each name once."""
-    old, new = (deletion_variants(names, "name", max_distance) for names in _vanished_and_new(trend))
-    pairs = old.withColumnRenamed("name", "old_join_key").join(
-        new.withColumnRenamed("name", "new_join_key"), [*MONTHS, "variant"]).select(
-        *MONTHS, "old_join_key", "new_join_key").distinct().withColumn(
+    old, new = (names.withColumnRenamed("name", key).checkpoint() for names, key in
+                zip(_vanished_and_new(trend), ("old_join_key", "new_join_key")))
+    # Names recur from month to month, so a regency's are compared once for all its months.
+    variants = [deletion_variants(names.select("regency_code", key).distinct(), key, max_distance)
+                for names, key in ((old, "old_join_key"), (new, "new_join_key"))]
+    near = variants[0].join(variants[1], ["regency_code", "variant"]).select(
+        "regency_code", "old_join_key", "new_join_key").distinct().withColumn(
         "distance", F.levenshtein("old_join_key", "new_join_key")).where(F.col("distance") <= max_distance)
+    pairs = old.join(near, ["regency_code", "old_join_key"]).join(new, [*MONTHS, "new_join_key"]).select(
+        *MONTHS, "old_join_key", "new_join_key", "distance")
     return one_to_one(pairs, MONTHS, "old_join_key", "new_join_key", ["distance", "old_join_key", "new_join_key"])
