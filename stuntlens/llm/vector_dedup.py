@@ -9,7 +9,9 @@ A target recall below 1 saves visits, but holds only for vectors that differ in
 at the least cosine, such vectors lie only a little apart across any one plane. Vectors that vary in
 few directions lose more links.
 
-Equal vectors are joined first and compared once. Crowded cells are compared in blocks.
+Equal vectors are joined first and compared once. A visit sends a vector to another task, which costs as
+much as comparing it with a thousand others, so cells are large; they are compared in slices that fit
+a processor's cache. Crowded cells are parted among tasks.
 """
 
 from __future__ import annotations
@@ -23,14 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stuntlens.llm.blocks import block_pairs, local_roots
 from stuntlens.llm.text_arrays import list_column
 from stuntlens.operators.components import connected_components
 from stuntlens.work import ensure_checkpoint_dir
 
 SAMPLE_VECTORS = 10_000  # the codebooks are fitted on at most so many; every vector is indexed
-CELL_VECTORS = 100  # of a label, wished for in a cell
+CELL_VECTORS = 4000  # of a label, wished for in a cell
 SAMPLE_PER_CENTROID = 16
+TASK_HOSTS, TASK_GUESTS = 8000, 16000  # vectors of a cell, and vectors compared with them, in one task
+SLICE = 1000
+ROUNDING = 1e-5  # outweighs the error of a cosine in single precision
 
 
 def _units(width: int):
@@ -115,17 +119,58 @@ def _visits(books: tuple[np.ndarray, np.ndarray], reach: float):
     return visits
 
 
+def _compared(met: DataFrame) -> DataFrame:
+    """Each row of a cell once for every task (`hosts`, `guests`) that it takes part in.
+
+    A cell's own vectors are its hosts. They are compared with its guests, which are all vectors that
+    meet there, so two hosts of a cell are compared from either side.
+    """
+    parts = met.groupBy("label", "cell").agg(
+        F.ceil(F.count_if("home") / TASK_HOSTS).cast("int").alias("host_parts"),
+        F.ceil(F.count("*") / TASK_GUESTS).cast("int").alias("guest_parts")).where("host_parts > 0")
+    numbers = [F.sequence(F.lit(0), F.col(c) - 1) for c in ("host_parts", "guest_parts")]
+    tasks = F.flatten(F.transform(numbers[0], lambda h: F.transform(
+        numbers[1], lambda g: F.struct(h.alias("hosts"), g.alias("guests")))))
+    return met.join(parts, ["label", "cell"]).withColumns({
+        "as_host": F.when(F.col("home"), F.pmod(F.xxhash64("vec_id"), "host_parts")).otherwise(-1),
+        "as_guest": F.pmod(F.xxhash64("vec_id"), "guest_parts"),
+    }).withColumn("task", F.explode(F.filter(
+        tasks, lambda t: (t["hosts"] == F.col("as_host")) | (t["guests"] == F.col("as_guest"))))).select(
+        "vec_id", "label", "copies", "unit", "cell", "home", "task.hosts", "task.guests",
+        (F.col("task.hosts") == F.col("as_host")).alias("host"), (F.col("task.guests") == F.col("as_guest")).alias("guest"))
+
+
+def _pair_roots(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of a link matrix, the smallest id that its links lead to."""
+    none = np.iinfo(np.int64).max
+    while True:
+        low = np.minimum(ids, np.where(linked, others, none).min(1))
+        far = np.minimum(others, np.where(linked, low[:, None], none).min(0))
+        if (low == ids).all() and (far == others).all():
+            return low, far
+        ids, others = low, far
+
+
 def _compare(least_cosine: float):
     def compare(rows: pa.Table) -> pa.Table:
-        ids, copies, home, block = (rows[c].to_numpy() for c in ("vec_id", "copies", "home", "block"))
+        ids, copies, home, host, guest = (rows[c].to_numpy() for c in ("vec_id", "copies", "home", "host", "guest"))
         units = rows["unit"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        linked = units @ units.T >= least_cosine
-        linked &= home[:, None] | home  # visitors meet elsewhere
-        np.fill_diagonal(linked, False)
-        if rows["block_a"][0] != rows["block_b"][0]:
-            linked &= block[:, None] != block  # a block is compared with itself in a task of its own
-        some = linked.any(1)
-        return pa.table({"vec_id": ids[some], "links": (linked @ copies)[some], "root": local_roots(linked, ids)[some]})
+        short = units.astype(np.float32)
+        hosts, guests = np.flatnonzero(host), np.flatnonzero(guest)
+        found = [np.zeros((3, 0), np.int64)]
+        for i in range(0, len(hosts), SLICE):
+            for j in range(0, len(guests), SLICE):
+                a, b = hosts[i:i + SLICE], guests[j:j + SLICE]
+                near = short[a] @ short[b].T >= least_cosine - ROUNDING
+                near &= a[:, None] != b
+                if not near.any():
+                    continue
+                a, b = a[near.any(1)], b[near.any(0)]
+                linked = (units[a] @ units[b].T >= least_cosine) & (a[:, None] != b)
+                low, far = _pair_roots(linked, ids[a], ids[b])
+                back = np.where(home[b], 0, copies[a] @ linked)  # hosts count their links as hosts
+                found += [np.stack([ids[a], linked @ copies[b], low]), np.stack([ids[b], back, far])]
+        return pa.table(dict(zip(("vec_id", "links", "root"), np.concatenate(found, axis=1))))
     return compare
 
 
@@ -160,9 +205,7 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = 0.98, target_recall
         met = distinct.mapInArrow(
             _visits(books, visiting_distance(least_cosine, width, target_recall)),
             "vec_id long, label long, copies long, unit array<double>, cell long, home boolean")
-        found = block_pairs(met, ["label", "cell"], "vec_id").groupBy(
-            "label", "cell", "block_a", "block_b"
-        ).applyInArrow(_compare(least_cosine), "vec_id long, links long, root long").checkpoint()
+        found = _compared(met).groupBy("label", "cell", "hosts", "guests").applyInArrow(_compare(least_cosine), "vec_id long, links long, root long").checkpoint()
     else:
         found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, root long")
     roots = connected_components(found, "vec_id", "root").withColumnRenamed("node", "same")
