@@ -53,13 +53,22 @@ def strongest_cluster(x, y, weighed, stunted, trials: int = TRIALS, seed: int =
                 best = llr.max(), order[:ends[llr.argmax()] + 1]
     if best[1] is None:
         return None
-    cases = round(total)
-    dealt = np.random.default_rng(seed).multinomial(cases, weighed / children, size=trials).T
-    as_strong = np.zeros(trials, bool)
-    for order, ends, share in windows:
-        needed = _least_counts(cases * share, cases, best[0])
-        as_strong |= (np.cumsum(dealt[order], axis=0)[ends] >= needed[:, None]).any(axis=0)
-    return best[1], best[0], (1 + as_strong.sum()) / (1 + trials)
+    return best[1], best[0], _chance(windows, weighed / children, round(total), best[0], trials, seed)
+
+
+def _chance(windows: list, shares: np.ndarray, cases: int, llr: float, trials: int, seed: int) -> float:
+    """How often cases dealt out at random give some window at least this likelihood ratio."""
+    # A window reaches it with a probability of exp(-llr) at most (Chernoff's bound), so with a high one no trial would.
+    if trials * sum(len(ends) for _, ends, _ in windows) * np.exp(-llr) < 1e-9:
+        return 1 / (1 + trials)
+    dealt = np.random.default_rng(seed).multinomial(cases, shares, size=trials).astype(np.int32)
+    needed = _least_counts(cases * np.concatenate([share for _, _, share in windows]), cases, llr)
+    at = 0
+    for order, ends, _ in windows:  # trials that have reached it are done
+        held = np.cumsum(dealt[:, order], axis=1, dtype=np.int32)
+        reached = (held[:, ends] if len(ends) < len(order) else held) >= needed[at:at + len(ends)]
+        dealt, at = dealt[~reached.any(axis=1)], at + len(ends)
+    return (1 + trials - len(dealt)) / (1 + trials)
 
 
 def _report_cluster(villages: pd.DataFrame) -> pd.DataFrame:

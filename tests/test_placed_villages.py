@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pytest
 
+from stuntlens.operators.maps import polygon_centroids
 from stuntlens.operators.placed_villages import cheapest_pairs, place_repeated_villages, placed_subdistrict_rates
 from stuntlens.operators.scan_clusters import strongest_cluster
 from stuntlens.plans import maps
@@ -85,3 +86,19 @@ def test_clusters_of_reports(spark, data_root):
     for r in found:
         assert r.llr > 0 and r.stunted > r.expected and 0 < r.p_value <= 1
         assert r.feature_nos == sorted(set(r.feature_nos))
+
+
+def test_a_cluster_beyond_chance_needs_no_trials():
+    x, sick = np.arange(40.0), np.where(np.arange(40) < 5, 80.0, 5.0)
+    assert strongest_cluster(x, np.zeros(40), np.full(40, 100.0), sick, trials=10**9)[2] == 1 / (1 + 10**9)
+
+
+def test_centroids_weigh_parts_and_holes_by_area(spark):
+    (outer,), (inner,) = square(5, 5)[0], [[(x / 2 + 3, y / 2 + 2.5) for x, y in square(5, 5)[0][0]]]
+    shapes = [square(5, 5), square(5, 5) + square(9, 7), [[outer, inner]], [[[(1.0, 1.0), (1.0, 1.0)]]], None,
+              [[[(1.0, 1.0), (None, 2.0), (3.0, 3.0)]]]]
+    lonlat = spark.createDataFrame([("L", n, shape) for n, shape in enumerate(shapes)],
+                                   "layer_id string, feature_no long, geometry " + GEOMETRY.simpleString())
+    got = [(r.x, r.y) for r in polygon_centroids(lonlat).orderBy("feature_no").collect()]
+    # The hole is a quarter of the square, its middle lies at (5.5, 5): x = (4 * 5 - 1 * 5.5) / 3.
+    assert got[:2] == [(5, 5), (7, 6)] and got[2] == pytest.approx((14.5 / 3, 5)) and got[3:] == [(None, None)] * 3
