@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from stuntlens.operators import maps, rollups
 from stuntlens.plans.context import ReportContext
 from stuntlens.plans.layers import refresh_boundary_layers
-from stuntlens.plans.maps import map_features
+from stuntlens.plans.maps import map_features, polygon_shapes
 from stuntlens.schemas import CENTRE_COLUMNS, FACT_COLUMNS, REGION_COLUMNS, TIME_COLUMNS
 from stuntlens.sinks.files import CSV_OPTIONS, write_feature_collections, write_partitioned_csv
 from stuntlens.work import complete_versions, ensure_checkpoint_dir, fresh_dir, version_folder
@@ -59,7 +59,7 @@ def publish_uploaded_reports(spark: SparkSession, base_dir: str, out_dir: str |
     centres = rollups.centre_report(star.facts)
     headline = rollups.regency_headline(centres)
     layers = refresh_boundary_layers(spark, base_dir, posixpath.join(out, "boundary_layers"))
-    features = map_features(maps.map_layer(reports.manifest, star.facts, layers), layers).checkpoint()
+    features = map_features(maps.map_layer(reports.manifest, star.facts, layers), polygon_shapes(layers)).checkpoint()
 
     number = max(complete_versions(spark, posixpath.join(out, "published")), default=0) + 1
     tables = {

@@ -114,6 +114,16 @@ def test_every_map_row_is_a_feature(spark, data_root, tmp_path):
     assert written == len(layer)
 
 
+def test_map_files_need_less_room_beside_them_than_they_take(spark, data_root, tmp_path):
+    def size(folder):
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = size(kept)
+    maps.export_map_geojson(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "maps"))
+    assert size(kept) - before < size(tmp_path / "maps") / 2
+
+
 def test_small_villages_are_drawn_to_their_regency(spark):
     villages = [("A", "p", "v1", 10.0, 5.0), ("A", "p", "v2", 200.0, 100.0), ("A", "p", "v3", 400.0, 40.0),
                 ("A", "p", "v4", 0.0, 3.0), ("A", "p", "v5", 9.0, -1.0), ("B", "p", "v1", 50.0, 0.0)]
