@@ -139,3 +139,12 @@ def test_cells_outside_a_sheet_fail_alone(spark):
     assert {(r.path, r.error, r["count"]) for r in rows} == {
         *((name, "a cell lies outside the sheet", 1) for name in ("far", "wide", "zero")),
         ("last", None, 1_048_576), ("good", None, 2)}
+
+
+def test_files_of_one_partition_are_decoded_by_several_tasks(spark):
+    from stuntlens.sources.report_files import scan_report_files
+
+    files = spark.createDataFrame([(f"{k}.xls", b"made up: no table") for k in range(40)],
+                                  "path string, content binary").coalesce(1)
+    tasks = scan_report_files(files).selectExpr("path", "spark_partition_id() AS task").collect()
+    assert len(tasks) == 40 and len({r.task for r in tasks}) > 1
