@@ -6,9 +6,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import types as T
 
-from stuntlens.operators.merged_polygons import merge_polygons
+from stuntlens.operators.merged_polygons import merge_polygons, subdistrict_map
 from stuntlens.plans import maps
+from stuntlens.schemas import GEOMETRY
 
 
 def box(x0, y0, x1, y1, reverse=False):
@@ -82,3 +84,29 @@ def test_subdistricts_cover_exactly_their_villages(spark, data_root):
         for _ in range(60):
             (x, y), dx, dy = rng.choice(points), rng.gauss(0, 0.01), rng.gauss(0, 0.01)
             assert holds(merged, x + dx, y + dy) == any(holds(g, x + dx, y + dy) for g in own)
+
+
+def test_shapes_are_moved_by_layer_and_not_for_each_report(spark):
+    manifest = spark.createDataFrame([(k, "L") for k in range(3)], "report_id long, layer_id string")
+    rates = spark.createDataFrame([(k, "Utara", 1.0, 10.0, 10.0) for k in range(3)],
+                                  "report_id long, WADMKC string, jumlah_stunting double, jumlah_ditimbang_d double, persen_stunting double")
+    square = [[[(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0), (0.0, 0.0)]]]
+    villages = spark.createDataFrame([("L", 1, "Utara", square)] * 2, T.StructType([
+        T.StructField("layer_id", T.StringType()), T.StructField("feature_no", T.LongType()),
+        T.StructField("WADMKC", T.StringType()), T.StructField("geometry", GEOMETRY)]))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = subdistrict_map(manifest, rates, villages)
+        lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert sorted((r.report_id, len(r.geometry)) for r in found.collect()) == [(0, 1), (1, 1), (2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    at = next(k for k, line in enumerate(lines) if "FlatMapGroupsInArrow" in line)
+    moves, depth = [], depths[at]
+    for line, above in zip(lines[at::-1], depths[at::-1]):
+        if above < depth:
+            depth = above
+            moves += [line] if "Exchange" in line else []
+    assert moves and not any("report_id" in line for line in moves)
