@@ -7,7 +7,9 @@ import math
 import pytest
 
 from stuntlens.operators import maps, rollups
+from stuntlens.operators.cleaning import clean_status_rows
 from stuntlens.operators.star import StarSchema
+from stuntlens.schemas import STATUS_COUNTS
 from tests import worked_example as wx
 
 
@@ -107,3 +109,13 @@ def test_projected_layers_become_degrees(spark):
              for r in maps.layer_extent(maps.lonlat_boundaries(layers)).collect()}
     assert found["M"] == pytest.approx((108, -7, 109, -6), abs=1e-8)
     assert found["U"] == pytest.approx((111, -7, 111, -6), abs=1e-8)
+
+
+def test_counts_that_a_job_does_not_use_are_not_read(spark, tmp_path):
+    cells = {"report_id": 1, "row_no": 5, "puskesmas": "WEST", "desa": "A"} | {c: str(k) for k, c in enumerate(STATUS_COUNTS)}
+    spark.createDataFrame([cells, cells]).write.parquet(str(tmp_path / "rows"))
+    cleaned = clean_status_rows(spark.read.parquet(str(tmp_path / "rows")))
+    assert [r.asDict()[c] for r in cleaned.collect() for c in STATUS_COUNTS] == list(range(len(STATUS_COUNTS)))
+    stunted = cleaned.select("report_id", "s")
+    plan = stunted._jdf.queryExecution().executedPlan().toString()
+    assert "tbu_pendek" in plan and "bbtb_obesitas" not in plan
