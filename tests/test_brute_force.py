@@ -10,6 +10,7 @@ from itertools import product
 import pytest
 
 from stuntlens.operators import spatial
+from stuntlens.operators.components import connected_components
 from stuntlens.plans import history, maps
 from stuntlens.plans.context import ReportContext
 
@@ -68,6 +69,38 @@ def test_vertices_meet_across_cells_without_many_copies(spark):
     assert spatial.cell_points(lonlat.where("feature_no = 0"), 1e-6).count() < 1.2 * 603
 
 
+def tiles(spark, n):
+    """A layer of n x n square villages, each with 400 vertices, numbered row by row."""
+    side = [k / 100 for k in range(100)]
+    ring = [(t, 0.0) for t in side] + [(1.0, t) for t in side] + [(1 - t, 1.0) for t in side] + [(0.0, 1 - t) for t in side]
+    return spark.createDataFrame(
+        [("L", n * y + x, [[[((x + a) / 100, (y + b) / 100) for a, b in [*ring, ring[0]]]]]) for y in range(n) for x in range(n)],
+        "layer_id string, feature_no long, geometry array<array<array<struct<x:double,y:double>>>>")
+
+
+def test_vertices_travel_packed_by_cell(spark):
+    lonlat = tiles(spark, 4)
+    assert spatial.cell_points(lonlat, 1e-6).count() <= 4 * 16
+    expected = {(a, b) for a in range(16) for b in range(a + 1, 16) if abs(a % 4 - b % 4) <= 1 and b // 4 - a // 4 <= 1}
+    assert {(r.feature_a, r.feature_b) for r in spatial.village_adjacency(lonlat).collect()} == expected
+
+
+def test_links_of_a_report_are_tied_up_before_clusters_are_followed(spark, monkeypatch):
+    followed = []
+
+    def follow(edges, left, right):
+        followed.append(edges.count())
+        return connected_components(edges, left, right)
+
+    monkeypatch.setattr(spatial, "connected_components", follow)
+    hot = [(r, "L", k, 30.0) for r in (1, 2) for k in range(36) if r == 1 or k % 6 != 3]  # the second has a cool column
+    layer = spark.createDataFrame(hot, "report_id long, layer_id string, feature_no long, persen_stunting double")
+    found = {(r.report_id, r.feature_no): (r.cluster_id, r.cluster_size)
+             for r in spatial.hotspot_clusters(layer, spatial.village_adjacency(tiles(spark, 6))).collect()}
+    assert found == {(r, k): (0, 36) if r == 1 else (0, 18) if k % 6 < 3 else (4, 12) for r, _, k, _ in hot}
+    assert followed == [35 + 17 + 11]
+
+
 def test_deletion_variants_are_spread_over_tasks(spark):
     names = ["", "A", "ABBA", "SUKA", "SUKALESTARI", "WONO SARI", "ÉÈ"]
     variants = spatial.deletion_variants(spark.createDataFrame([(n,) for n in names], "name string").distinct(), "name", 2)
