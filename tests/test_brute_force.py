@@ -101,6 +101,17 @@ def test_links_of_a_report_are_tied_up_before_clusters_are_followed(spark, monke
     assert followed == [35 + 17 + 11]
 
 
+def test_counts_handed_to_neighbours_are_added_up_in_place(spark):
+    rows = [(1, "L", 0, 1.0, 10.0), (1, "L", 0, 2.0, 10.0), (1, "L", 1, 0.0, 0.0), (1, "L", 2, 6.0, 20.0), (1, "L", 3, 5.0, 50.0)]
+    layer = spark.createDataFrame(rows, "report_id long, layer_id string, feature_no long, jumlah_stunting double, jumlah_ditimbang_d double")
+    adjacency = spark.createDataFrame([("L", 0, 1), ("L", 1, 2), ("M", 2, 3)], "layer_id string, feature_a long, feature_b long")
+    found = spatial.neighbour_mean_prevalence(layer, adjacency)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 0, 15.0, 1, None), (1, 1, None, 2, 22.5), (1, 2, 30.0, 1, None), (1, 3, 10.0, 0, None)}
+    fresh = spatial.neighbour_mean_prevalence(layer, adjacency)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in fresh.split("Generate explode(concat")[0]
+
+
 def test_deletion_variants_are_spread_over_tasks(spark):
     names = ["", "A", "ABBA", "SUKA", "SUKALESTARI", "WONO SARI", "ÉÈ"]
     variants = spatial.deletion_variants(spark.createDataFrame([(n,) for n in names], "name string").distinct(), "name", 2)
